@@ -35,3 +35,12 @@ def round_half_away(c, digits: int = 0) -> Column:
 def safe_ratio(num, den) -> Column:
     """num / den, NULL on a NULL operand or a zero divisor (never an error)."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
+
+
+def rounded_mean(c, digits: int, scale: int = 2) -> Column:
+    """Mean of values carrying ``scale`` decimals, rounded half away from zero.
+
+    The mean is taken in decimal arithmetic, so a true tie such as 0.335 rounds
+    up instead of falling on either side of it in binary floating point.
+    """
+    return F.round(F.avg(_col(c).cast(f"decimal(38,{scale})")), digits).cast("double")
