@@ -26,7 +26,8 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-               .config("spark.driver.memory", "8g"))
+               .config("spark.driver.memory", "8g")
+               .config("spark.ui.showConsoleProgress", "false"))
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
