@@ -8,14 +8,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are broadcast; larger ones are joined
-# with a shuffle. The count is taken before deciding, so the bound is proven.
-BROADCAST_MAX_ROWS = 1_000_000
+# Dimension frames up to this estimated size are broadcast; larger ones, and
+# frames whose size the planner cannot bound, are joined with a shuffle (which
+# adaptive execution may still turn into a broadcast once the real size is known).
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df``; None when it is unknown.
+
+    For a file scan it is derived from the file sizes, and filters and
+    projections never raise it, so it bounds the frame without running a job.
+    """
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    size = int(str(stats.sizeInBytes()))
+    return None if size >= (1 << 62) else size
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if its estimated size is at most ``max_bytes``."""
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df
 
 
 def join_satellites(spine: DataFrame, satellites: Sequence[DataFrame], key: str,
@@ -71,7 +84,8 @@ def decode_codes(df: DataFrame, lookups: DataFrame, decodes: Sequence[Decode],
     if check:
         check_unique_codes(lookups, name_col, code_col, names)
     needed = lookups.where(F.col(name_col).isin(names)).select(name_col, code_col, desc_col)
-    small = needed.count() <= BROADCAST_MAX_ROWS
+    size = estimated_bytes(needed)
+    small = size is not None and size <= BROADCAST_MAX_BYTES
     out = df
     labels: dict[str, Column] = {}
     for i, d in enumerate(decodes):

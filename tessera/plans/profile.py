@@ -2,12 +2,12 @@
 
 Profiles are computed from the data, not from a database catalog:
 
-* per table, one aggregate pass gives the row count and per-column non-null
-  counts, however wide the table;
-* distinct counts unpivot every column into (table, column, value key) rows
-  that a partial aggregation consumes in the same task. Approximate mode keeps
-  one HyperLogLog++ sketch per column; exact mode counts distinct keys, long
-  text keyed by its SHA-256 so the shuffle carries at most 66 bytes per value;
+* one scan per table unpivots every column into (table, column, value key)
+  rows that a partial aggregation consumes in the same task, giving row,
+  non-null and distinct counts together however wide the table. Approximate
+  mode keeps one HyperLogLog++ sketch per column; exact mode counts distinct
+  keys, long text keyed by its SHA-256 so the shuffle carries at most 66 bytes
+  per value;
 * keys and foreign keys are declared (Parquet has none) and checked here.
 
 The metric frames are small (one row per table or column) and are written by
@@ -108,17 +108,6 @@ STRUCTURE_SCHEMA = "table_name string, column_name string, position int, data_ty
                    "nullable boolean"
 
 
-def _counts_long(name: str, df: DataFrame) -> DataFrame:
-    """One aggregate pass over a table giving its row and non-null counts per column."""
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count(F.col(f"`{f.name}`")).alias(f"__nn{i}") for i, f in enumerate(fields)]
-    entries = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"__nn{i}").alias("non_null"))
-               for i, f in enumerate(fields)]
-    return df.agg(*aggs).select(F.lit(name).alias("table_name"),
-                                F.col("__rows").alias("row_count"), F.inline(F.array(*entries)))
-
-
 def value_key(c: Column, dtype: T.DataType) -> Column:
     """A string that is equal for two values exactly when the values are equal.
 
@@ -139,11 +128,11 @@ def value_key(c: Column, dtype: T.DataType) -> Column:
 
 
 def _value_pairs(name: str, df: DataFrame, exact: bool) -> DataFrame:
-    """Unpivot a table into (table_name, column_name, k) for every non-null value.
+    """Unpivot a table into (table_name, column_name, k): one row per row and column.
 
-    ``k`` is the exact value key, or in approximate mode a 64-bit hash of the
-    typed value. The rows are consumed by a partial aggregation in the same
-    task, so the unpivot never reaches a shuffle.
+    ``k`` is NULL for a NULL value, else the exact value key or, in approximate
+    mode, a 64-bit hash of the typed value. The rows are consumed by a partial
+    aggregation in the same task, so the unpivot never reaches a shuffle.
     """
     fields = df.schema.fields
     if exact:
@@ -154,44 +143,48 @@ def _value_pairs(name: str, df: DataFrame, exact: bool) -> DataFrame:
     return df.select(F.explode(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), k.alias("k"))
         for f, k in zip(fields, keys)])).alias("p")) \
-        .select(F.lit(name).alias("table_name"), "p.column_name", "p.k") \
-        .where(F.col("k").isNotNull())
+        .select(F.lit(name).alias("table_name"), "p.column_name", "p.k")
 
 
-def _distinct_counts(tables: Mapping[str, DataFrame], exact: bool) -> DataFrame:
-    """Distinct non-null values per (table, column) over all tables at once.
+def _column_counts(tables: Mapping[str, DataFrame], exact: bool) -> DataFrame:
+    """Rows, non-null values and distinct values per (table, column), one scan per table.
 
-    Exact mode de-duplicates (table, column, key) and counts; approximate mode
-    keeps one HyperLogLog++ sketch per column (1% relative standard error), so
-    what crosses the shuffle is a few kilobytes per column.
+    Exact mode counts each (table, column, key) first and then the keys per
+    column; approximate mode keeps one HyperLogLog++ sketch per column (1%
+    relative standard error), so what crosses the shuffle is a few kilobytes
+    per column.
     """
     pairs = None
     for name, df in tables.items():
         p = _value_pairs(name, df, exact)
         pairs = p if pairs is None else pairs.unionByName(p)
     keys = ["table_name", "column_name"]
+    present = F.col("k").isNotNull()
     if exact:
-        return pairs.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct"))
-    return pairs.groupBy(*keys).agg(F.approx_count_distinct("k", _APPROX_RSD).alias("distinct"))
+        per_key = pairs.groupBy(*keys, "k").agg(F.count(F.lit(1)).alias("n"))
+        return per_key.groupBy(*keys).agg(
+            F.sum("n").alias("row_count"), F.sum(F.when(present, F.col("n"))).alias("non_null"),
+            F.count_if(present).alias("distinct"))
+    return pairs.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("row_count"), F.count("k").alias("non_null"),
+        F.approx_count_distinct("k", _APPROX_RSD).alias("distinct"))
 
 
 def column_profile_of(spark: SparkSession, ds: Dataset, exact: bool) -> DataFrame:
     """One row per table and column: structure, counts and distinct values."""
     structure = spark.createDataFrame(
         [row for name, df in ds.tables.items() for row in _structure(name, df)], STRUCTURE_SCHEMA)
-    counts = None
-    for name, df in ds.tables.items():
-        c = _counts_long(name, df)
-        counts = c if counts is None else counts.unionByName(c)
     keys = ["table_name", "column_name"]
-    out = structure.join(counts, keys).join(_distinct_counts(ds.tables, exact), keys, "left")
-    null_count = (F.col("row_count") - F.col("non_null")).cast("bigint")
+    out = structure.join(_column_counts(ds.tables, exact), keys, "left")
+    rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
+    non_null = F.coalesce(F.col("non_null"), F.lit(0)).cast("bigint")
+    null_count = rows - non_null
     return out.select(
-        "table_name", "column_name", "position", "data_type", "nullable", "row_count",
-        null_count.alias("null_count"),
-        F.round(safe_ratio(null_count * 100, F.col("row_count")), 2).alias("null_percent"),
+        "table_name", "column_name", "position", "data_type", "nullable",
+        rows.alias("row_count"), null_count.alias("null_count"),
+        F.round(safe_ratio(null_count * 100, rows), 2).alias("null_percent"),
         F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint").alias("distinct"),
-        F.col("non_null"))
+        non_null.alias("non_null"))
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
