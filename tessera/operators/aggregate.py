@@ -18,11 +18,6 @@ def group_stats(df: DataFrame, keys: Sequence[str], value: str, digits: int = 1)
         F.min(value).alias("min"), F.max(value).alias("max"))
 
 
-def _bin_lo(b):
-    """Lower bound of bin ``b`` from the minimum ``lo0`` and width ``w``."""
-    return F.col("lo0") + (b - 1) * F.col("w")
-
-
 def equal_width_histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     """Bins 1..``bins`` of equal width between the minimum and maximum.
 
@@ -32,20 +27,27 @@ def equal_width_histogram(df: DataFrame, column: str, bins: int = 10) -> DataFra
     task reach the shuffle.
     """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    bounds = values.agg(F.min("v").alias("lo0"), F.max("v").alias("hi0")) \
-        .withColumn("w", (F.col("hi0") - F.col("lo0")) / bins)
-    guess = F.when(F.col("w") == 0, F.lit(1)).otherwise(
-        F.least(F.lit(bins), F.floor((F.col("v") - F.col("lo0")) / F.col("w")).cast("int") + 1))
+    # The bounds are scalar subqueries over one aggregate: Spark computes min and
+    # max once and inlines them as constants in the counting stage.
+    lo0 = values.select(F.min("v")).scalar()
+    hi0 = values.select(F.max("v")).scalar()
+    w = (hi0 - lo0) / F.lit(bins)
+    v = F.col("v")
+    guess = F.when(w == 0, F.lit(1)).otherwise(
+        F.least(F.lit(bins), F.floor((v - lo0) / w).cast("int") + 1))
+
+    def lo_of(b):
+        return lo0 + (b - 1) * w
+
     # Settle floating-point edge cases against the reported bin bounds.
     b = F.col("b0")
-    fixed = F.when((b > 1) & (F.col("v") < _bin_lo(b)), b - 1) \
-        .when((b < bins) & (F.col("v") >= _bin_lo(b + 1)) & (F.col("w") > 0), b + 1).otherwise(b)
-    counts = values.crossJoin(F.broadcast(bounds)).withColumn("b0", guess) \
+    fixed = F.when((b > 1) & (v < lo_of(b)), b - 1) \
+        .when((b < bins) & (v >= lo_of(b + 1)) & (w > 0), b + 1).otherwise(b)
+    counts = values.withColumn("b0", guess) \
         .select(fixed.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    grid = bounds.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo0", "w")
+    grid = df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return grid.join(counts, "bin", "left").select(
-        F.col("bin").cast("int"), (F.col("lo0") + (F.col("bin") - 1) * F.col("w")).alias("lo"),
-        (F.col("lo0") + F.col("bin") * F.col("w")).alias("hi"),
+        F.col("bin"), lo_of(F.col("bin")).alias("lo"), (lo0 + F.col("bin") * w).alias("hi"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
@@ -68,12 +70,12 @@ def most_common_values(df: DataFrame, columns: Sequence[str], k: int = 5) -> Dat
     (column, value) pairs which a partial aggregation counts in the same task;
     the top-k per column is then taken on the counted values.
     """
-    total = df.agg(F.count(F.lit(1)).alias("__total"))
+    total = df.select(F.count(F.lit(1))).scalar()
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in columns])).alias("p")).select("p.*").where(F.col("value").isNotNull())
     counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     top = top_k_per_group(counts, ["column_name"], [F.col("n").desc(), F.col("value").asc()], k)
-    return top.crossJoin(F.broadcast(total)).select(
+    return top.select(
         "column_name", F.col("position").cast("int"), "value", "n",
-        (F.col("n") / F.col("__total")).alias("frequency"))
+        (F.col("n") / total).alias("frequency"))

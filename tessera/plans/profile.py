@@ -363,12 +363,14 @@ def key_profile_of(ds: Dataset, primary_keys: Mapping[str, str],
         share = len([c for c in coded.get(name, ()) if c in df.columns]) / n_cols if n_cols else None
         meta.append((name, key, out_deg, in_deg, share))
         if key:
-            repeats = df.groupBy(key).count().where(F.col("count") > 1).agg(
-                F.count(F.lit(1)).alias("repeated"))
+            # Keys counted once each (a hot key collapses map-side), then the
+            # repeated ones counted: a scalar subquery of one row.
+            repeated = df.groupBy(key).count().where(F.col("count") > 1) \
+                .select(F.count(F.lit(1))).scalar()
             nulls = df.agg(F.count_if(F.col(key).isNull()).alias("nulls"))
-            checks.append(repeats.crossJoin(nulls).select(
+            checks.append(nulls.select(
                 F.lit(name).alias("table_name"),
-                ((F.col("repeated") == 0) & (F.col("nulls") == 0)).alias("key_holds")))
+                ((repeated == 0) & (F.col("nulls") == 0)).alias("key_holds")))
     base = spark.createDataFrame(meta, "table_name string, primary_key string, outgoing int, "
                                        "incoming int, coded_share double")
     if checks:

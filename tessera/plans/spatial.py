@@ -301,19 +301,19 @@ def morans_i(spark: SparkSession, root: str, radius: float = 100.0) -> DataFrame
         .where(F.col("obsidian_total").isNotNull() & (F.col("obsidian_total") != -1)) \
         .groupBy("ssn").agg(F.sum("obsidian_total").cast("double").alias("v"))
     units = unit_points(spark, root).join(lith, "ssn")
-    stats = units.agg(F.count(F.lit(1)).alias("N"), F.avg("v").alias("mean"))
-    z = units.crossJoin(F.broadcast(stats)).withColumn("z", F.col("v") - F.col("mean"))
+    # Global count and mean: scalar subqueries over one aggregate, inlined as constants.
+    n_units = units.select(F.count(F.lit(1))).scalar()
+    mean = units.select(F.avg("v")).scalar()
+    z = units.withColumn("z", F.col("v") - mean)
     locs = z.groupBy("x", "y").agg(F.sum("z").alias("s"), F.count(F.lit(1)).alias("k"))
     pairs = _near_pairs(locs, locs, radius)
-    cross = pairs.agg(F.sum(F.col("s") * F.col("o_s")).alias("ss"),
-                      F.sum(F.col("k") * F.col("o_k")).alias("kk"))
-    own = z.agg(F.sum(F.col("z") * F.col("z")).alias("zz"))
-    out = cross.crossJoin(own).crossJoin(stats)
-    w_sum = (F.coalesce(F.col("kk"), F.lit(0)) - F.col("N")).cast("double")
-    num = F.coalesce(F.col("ss"), F.lit(0.0)) - F.coalesce(F.col("zz"), F.lit(0.0))
-    value = F.when((w_sum != 0) & (F.col("zz") != 0),
-                   F.col("N") / w_sum * num / F.col("zz"))
-    return out.select(F.col("N").cast("bigint").alias("n"), w_sum.alias("w_sum"),
+    zz = z.select(F.sum(F.col("z") * F.col("z"))).scalar()
+    out = pairs.agg(F.sum(F.col("s") * F.col("o_s")).alias("ss"),
+                    F.sum(F.col("k") * F.col("o_k")).alias("kk"))
+    w_sum = (F.coalesce(F.col("kk"), F.lit(0)) - n_units).cast("double")
+    num = F.coalesce(F.col("ss"), F.lit(0.0)) - F.coalesce(zz, F.lit(0.0))
+    value = F.when((w_sum != 0) & (zz != 0), n_units / w_sum * num / zz)
+    return out.select(n_units.cast("bigint").alias("n"), w_sum.alias("w_sum"),
                       value.alias("morans_i"))
 
 
