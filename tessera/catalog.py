@@ -141,8 +141,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of a folder of Parquet tables."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one table of a folder of Parquet tables.
+
+    A survey table is read with its declared schema, so planning needs no file
+    footer and every job sees the same types; profiling reads files as stored.
+    """
+    reader = spark.read
+    if name in SURVEY_SCHEMAS:
+        reader = reader.schema(SURVEY_SCHEMAS[name])
+    return reader.parquet(table_path(root, name))
 
 
 def read_tables(spark: SparkSession, root: str, names=SURVEY_TABLES) -> dict[str, DataFrame]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,25 @@ from tessera.functions.numeric import rounded_mean
 from tessera.operators.order import top_k_per_group
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, rows) for every table, all counted by one job.
+
+    Each table contributes only a small integer tag per row, so the scans read
+    no column; a partial aggregation leaves one count per table and task, and
+    one small shuffle sums them. A table without rows counts 0.
+    """
+    tagged = None
+    for tid, df in enumerate(tables.values()):
+        t = df.select(F.lit(tid).alias("tid"))
+        tagged = t if tagged is None else tagged.unionByName(t)
+    counts = tagged.groupBy("tid").agg(F.count(F.lit(1)).alias("rows"))
+    names = tagged.sparkSession.createDataFrame(list(enumerate(tables)),
+                                                "tid int, table_name string")
+    # At most one count per table, a size known before the job runs.
+    return names.join(F.broadcast(counts), "tid", "left").select(
+        "table_name", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
+
+
 def group_stats(df: DataFrame, keys: Sequence[str], value: str, digits: int = 1) -> DataFrame:
     """Mean (rounded half away from zero), minimum and maximum of ``value`` per group."""
     return df.groupBy(*keys).agg(

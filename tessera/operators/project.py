@@ -18,24 +18,30 @@ def project_rename(df: DataFrame, columns: Sequence[tuple[str | Column, str]]) -
                        for src, alias in columns])
 
 
+def null_if_sentinel(column: str, sentinel: object) -> Column:
+    """``column`` with its missing-value sentinel turned into NULL, keeping the name."""
+    return F.nullif(F.col(column), F.lit(sentinel)).alias(column)
+
+
+def flag_or_default(column: str, value: bool = False) -> Column:
+    """Boolean ``column`` with NULL (a left-join miss) replaced by ``value``."""
+    return F.coalesce(F.col(column), F.lit(value)).alias(column)
+
+
 def sentinel_to_null(df: DataFrame, sentinels: Mapping[str, object]) -> DataFrame:
     """Turn each column's missing-value sentinel into NULL (``nullif``).
 
     Only the exact sentinel is replaced; applying it twice changes nothing.
     """
-    return df.select(*[
-        F.nullif(F.col(c), F.lit(sentinels[c])).alias(c) if c in sentinels else F.col(c)
-        for c in df.columns
-    ])
+    return df.select(*[null_if_sentinel(c, sentinels[c]) if c in sentinels else F.col(c)
+                       for c in df.columns])
 
 
 def default_flags(df: DataFrame, columns: Iterable[str], value: bool = False) -> DataFrame:
     """Replace NULL with ``value`` in boolean flag columns (left-join misses)."""
     cols = set(columns)
-    return df.select(*[
-        F.coalesce(F.col(c), F.lit(value)).alias(c) if c in cols else F.col(c)
-        for c in df.columns
-    ])
+    return df.select(*[flag_or_default(c, value) if c in cols else F.col(c)
+                       for c in df.columns])
 
 
 def presence_flags(spine: DataFrame, key: str, children: Mapping[str, DataFrame]) -> DataFrame:

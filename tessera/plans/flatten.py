@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tessera import catalog
 from tessera.operators.joins import Decode, decode_codes, join_satellites
 from tessera.operators.pivot import indicator_pivot
-from tessera.operators.project import default_flags, sentinel_to_null
+from tessera.operators.project import flag_or_default, null_if_sentinel, sentinel_to_null
 from tessera.session import work_dir
 from tessera.sources.tables import duplicate_keys, verify_written, write_table
 
@@ -82,11 +82,21 @@ def flatten(tables: dict[str, DataFrame], spec: WideSpec = SURVEY_WIDE,
     spine = tables[spec.spine].select(spec.key, *spec.spine_columns)
     sats = [tables[name].select(spec.key, *cols) for name, cols in spec.satellites]
     flags = indicator_pivot(tables[spec.bridge], spec.key, spec.bridge_code, spec.flags)
-    wide = join_satellites(spine, [*sats, flags], spec.key, how="left")
-    wide = default_flags(wide, spec.flags.values()).select(*spec.columns)
+    joined = join_satellites(spine, [*sats, flags], spec.key, how="left")
+    # One projection orders the columns, defaults missing flags to FALSE and,
+    # for the decoded table, turns sentinels into NULL.
+    flag_names = set(spec.flags.values())
+    cols = []
+    for c in spec.columns:
+        if c in flag_names:
+            cols.append(flag_or_default(c))
+        elif lookups is not None and c in spec.sentinels:
+            cols.append(null_if_sentinel(c, spec.sentinels[c]))
+        else:
+            cols.append(F.col(c))
+    wide = joined.select(*cols)
     if lookups is None:
         return wide
-    wide = sentinel_to_null(wide, spec.sentinels)
     return decode_codes(wide, lookups, spec.decodes)
 
 

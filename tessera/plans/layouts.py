@@ -13,10 +13,13 @@ many rows never multiplies rows through the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import catalog
+from tessera.operators.aggregate import row_counts
 from tessera.operators.joins import bounded_broadcast
 from tessera.operators.order import global_rank
 from tessera.plans.flatten import SURVEY_WIDE, flatten
@@ -27,12 +30,7 @@ COUNTED_TABLES = ("survey_units", "unit_admin", "lithic_counts", "unit_personnel
 
 def count_rows(spark: SparkSession, root: str, tables=COUNTED_TABLES) -> DataFrame:
     """Query 1.1: one (table_name, rows) per table, every row counted."""
-    parts = [catalog.read_table(spark, root, t).agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(t).alias("table_name"), "rows") for t in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return row_counts({t: catalog.read_table(spark, root, t) for t in tables})
 
 
 def _wide_numeric(spark: SparkSession, root: str) -> DataFrame:
@@ -145,40 +143,51 @@ def sort_rows(spark: SparkSession, root: str) -> DataFrame:
     return global_rank(wide, order)
 
 
-def multiset_difference(answer: DataFrame, baseline: DataFrame, keys: list[str]) -> DataFrame:
-    """One row (rows, missing, extra) comparing two multisets of ``keys`` rows.
+def multiset_differences(answers: Mapping[str, DataFrame], baseline: str, keys: list[str],
+                         label: str = "layout") -> DataFrame:
+    """One row (label, rows, missing, extra) per answer, compared as multisets of ``keys`` rows.
 
-    Both sides are counted per distinct row first, so a row repeated a million
-    times costs one comparison, not a million.
+    missing counts the baseline's rows absent from the answer, with multiplicity;
+    extra the reverse. All answers are tagged and unioned, then counted per
+    distinct row with one count per answer: a single shuffle whose partial
+    aggregation collapses a row repeated a million times into one count per
+    task. NULLs in ``keys`` compare equal, as grouping treats them.
     """
-    a = answer.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_a"))
-    b = baseline.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_b"))
-    both = a.join(b, [a[k].eqNullSafe(b[k]) for k in keys], "full_outer")
-    na, nb = F.coalesce(F.col("n_a"), F.lit(0)), F.coalesce(F.col("n_b"), F.lit(0))
-    return both.agg(
-        F.sum(na).cast("bigint").alias("rows"),
-        F.sum(F.greatest(nb - na, F.lit(0))).cast("bigint").alias("missing"),
-        F.sum(F.greatest(na - nb, F.lit(0))).cast("bigint").alias("extra"))
+    names = list(answers)
+    tagged = None
+    for i, name in enumerate(names):
+        t = answers[name].select(*keys, F.lit(i).alias("__answer"))
+        tagged = t if tagged is None else tagged.unionByName(t)
+    counts = tagged.groupBy(*keys).agg(*[
+        F.count_if(F.col("__answer") == i).alias(f"__n{i}") for i in range(len(names))])
+    base = F.col(f"__n{names.index(baseline)}")
+    sums = []
+    for i in range(len(names)):
+        n = F.col(f"__n{i}")
+        sums += [F.sum(n).alias(f"__rows{i}"),
+                 F.sum(F.greatest(base - n, F.lit(0))).alias(f"__missing{i}"),
+                 F.sum(F.greatest(n - base, F.lit(0))).alias(f"__extra{i}")]
+
+    def whole(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+    per_answer = F.array(*[
+        F.struct(F.lit(name).alias(label), whole(f"__rows{i}").alias("rows"),
+                 whole(f"__missing{i}").alias("missing"), whole(f"__extra{i}").alias("extra"))
+        for i, name in enumerate(names)])
+    return counts.agg(*sums).select(F.inline(per_answer))
 
 
 def compare_layouts(spark: SparkSession, root: str) -> DataFrame:
     """Ask 'which units have obsidian, and how much' of each layout; diff against wide."""
     keys = ["ssn", "obsidian_total"]
-    wide = _wide_numeric(spark, root).where(F.col("obsidian_total") > 0).select(*keys)
     answers = {
-        "wide": wide,
+        "wide": _wide_numeric(spark, root).where(F.col("obsidian_total") > 0).select(*keys),
         "normalized": obsidian_normalized(spark, root).select(*keys),
         "vertical": obsidian_vertical(spark, root).where(F.col("obsidian_total") > 0)
         .select(*keys),
     }
-    parts = [multiset_difference(df, wide, keys).select(F.lit(name).alias("layout"), "*")
-             for name, df in answers.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("layout", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                      F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing"),
-                      F.coalesce("extra", F.lit(0)).cast("bigint").alias("extra"))
+    return multiset_differences(answers, "wide", keys)
 
 
 # Reference SQL (DuckDB) for the layout queries, used by the tests.

@@ -17,6 +17,7 @@ The metric frames are small (one row per table or column) and are written by
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -28,6 +29,7 @@ from pyspark.sql import types as T
 from tessera import catalog
 from tessera.catalog import ForeignKey
 from tessera.functions.numeric import safe_ratio
+from tessera.operators.aggregate import row_counts
 from tessera.session import work_dir
 from tessera.sources.tables import write_table
 
@@ -44,6 +46,11 @@ class Dataset:
     tables: dict[str, DataFrame]
     unreadable: dict[str, str]
     paths: dict[str, str]
+    spark: SparkSession | None = None
+
+    @property
+    def session(self) -> SparkSession:
+        return self.spark or next(iter(self.tables.values())).sparkSession
 
 
 def open_dataset(spark: SparkSession, root: str, names: Sequence[str] = catalog.SURVEY_TABLES,
@@ -59,7 +66,7 @@ def open_dataset(spark: SparkSession, root: str, names: Sequence[str] = catalog.
             tables[name] = df
         except (PySparkException, Py4JJavaError) as exc:
             bad[name] = str(exc).splitlines()[0][:500]
-    return Dataset(dataset, tables, bad, paths)
+    return Dataset(dataset, tables, bad, paths, spark)
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -79,14 +86,13 @@ TABLE_PROFILE_SCHEMA = T.StructType([
 
 def table_profile_of(spark: SparkSession, ds: Dataset) -> DataFrame:
     """Per table: rows, top-level columns and stored bytes, ranked by rows."""
-    counts = [df.agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(name).alias("table_name"), "rows") for name, df in ds.tables.items()]
+    if not ds.tables:
+        return spark.createDataFrame(
+            [], T.StructType([*TABLE_PROFILE_SCHEMA.fields, T.StructField("rank", T.IntegerType())]))
     meta = spark.createDataFrame(
         [(ds.name, name, "table", None, len(df.schema.fields), stored_bytes(spark, ds.paths[name]))
          for name, df in ds.tables.items()], TABLE_PROFILE_SCHEMA).drop("rows")
-    rows = counts[0]
-    for c in counts[1:]:
-        rows = rows.unionByName(c)
+    rows = row_counts(ds.tables)
     out = meta.join(rows, "table_name")
     # One row per table: ranking them in a single window is trivially small.
     rank = F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("table_name")))
@@ -99,13 +105,8 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
     return table_profile_of(spark, open_dataset(spark, root))
 
 
-def _structure(name: str, df: DataFrame) -> list[tuple]:
-    return [(name, f.name, i + 1, f.dataType.simpleString(), f.nullable)
-            for i, f in enumerate(df.schema.fields)]
-
-
-STRUCTURE_SCHEMA = "table_name string, column_name string, position int, data_type string, " \
-                   "nullable boolean"
+STRUCTURE_SCHEMA = "cid int, table_name string, column_name string, position int, " \
+                   "data_type string, nullable boolean"
 
 
 def value_key(c: Column, dtype: T.DataType) -> Column:
@@ -116,6 +117,8 @@ def value_key(c: Column, dtype: T.DataType) -> Column:
     """
     if isinstance(dtype, T.StringType):
         text = c
+    elif isinstance(dtype, T.BinaryType):
+        text = F.base64(c)
     elif isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
         text = F.to_json(c)
     elif isinstance(dtype, (T.FloatType, T.DoubleType)):
@@ -127,55 +130,102 @@ def value_key(c: Column, dtype: T.DataType) -> Column:
                   F.concat(F.lit("h"), F.sha2(text, 256))).otherwise(F.concat(F.lit("v"), text))
 
 
-def _value_pairs(name: str, df: DataFrame, exact: bool) -> DataFrame:
-    """Unpivot a table into (table_name, column_name, k): one row per row and column.
+_WHOLE_NUMBER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)
+
+
+def _exact_keys(c: Column, dtype: T.DataType) -> tuple[Column, Column]:
+    """(number, text) key pair: whole numbers and dates keep their value, the rest a text key."""
+    if isinstance(dtype, _WHOLE_NUMBER_TYPES):
+        return c.cast("bigint"), F.lit(None).cast("string")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c).cast("bigint"), F.lit(None).cast("string")
+    return F.lit(None).cast("bigint"), value_key(c, dtype)
+
+
+@dataclass(frozen=True)
+class _ColumnRef:
+    cid: int
+    table_name: str
+    field: T.StructField
+    position: int
+
+
+def _structure(spark: SparkSession, refs: Sequence[_ColumnRef]) -> DataFrame:
+    """One row per column: id, table, name, 1-based position, type and nullability."""
+    return spark.createDataFrame(
+        [(r.cid, r.table_name, r.field.name, r.position, r.field.dataType.simpleString(),
+          r.field.nullable) for r in refs], STRUCTURE_SCHEMA)
+
+
+def _column_refs(tables: Mapping[str, DataFrame]) -> list[_ColumnRef]:
+    """Every column of every table with a small integer id, the shuffle key of the counts."""
+    refs = []
+    for name, df in tables.items():
+        for i, f in enumerate(df.schema.fields):
+            refs.append(_ColumnRef(len(refs), name, f, i + 1))
+    return refs
 
-    ``k`` is NULL for a NULL value, else the exact value key or, in approximate
-    mode, a 64-bit hash of the typed value. The rows are consumed by a partial
-    aggregation in the same task, so the unpivot never reaches a shuffle.
+
+def _value_pairs(df: DataFrame, refs: Sequence[_ColumnRef], exact: bool) -> DataFrame:
+    """Unpivot a table into (cid, n, s): one row per row and column.
+
+    Both keys are NULL for a NULL value. Exact mode keeps whole numbers in
+    ``n`` and a text key in ``s``; approximate mode puts a 64-bit hash of the
+    typed value in ``n``. The rows feed a partial aggregation in the same task,
+    so the unpivot never reaches a shuffle.
     """
-    fields = df.schema.fields
-    if exact:
-        keys = [value_key(F.col(f"`{f.name}`"), f.dataType) for f in fields]
-    else:
-        keys = [F.when(F.col(f"`{f.name}`").isNotNull(), F.xxhash64(F.col(f"`{f.name}`")))
-                for f in fields]
-    return df.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), k.alias("k"))
-        for f, k in zip(fields, keys)])).alias("p")) \
-        .select(F.lit(name).alias("table_name"), "p.column_name", "p.k")
+    entries = []
+    for r in refs:
+        c = F.col(f"`{r.field.name}`")
+        if exact:
+            n, s = _exact_keys(c, r.field.dataType)
+        else:
+            n, s = F.when(c.isNotNull(), F.xxhash64(c)), F.lit(None).cast("string")
+        entries.append(F.struct(F.lit(r.cid).alias("cid"), n.alias("n"), s.alias("s")))
+    return df.select(F.inline(F.array(*entries)))
 
 
-def _column_counts(tables: Mapping[str, DataFrame], exact: bool) -> DataFrame:
-    """Rows, non-null values and distinct values per (table, column), one scan per table.
+def _column_counts(tables: Mapping[str, DataFrame], refs: Sequence[_ColumnRef],
+                   exact: bool) -> DataFrame:
+    """Rows, non-null values and distinct values per column id, one scan per table.
 
-    Exact mode counts each (table, column, key) first and then the keys per
-    column; approximate mode keeps one HyperLogLog++ sketch per column (1%
-    relative standard error), so what crosses the shuffle is a few kilobytes
-    per column.
+    Exact mode counts each (column, key) first and then the keys per column;
+    approximate mode keeps one HyperLogLog++ sketch per column (1% relative
+    standard error), so what crosses the shuffle is a few kilobytes per column.
     """
+    by_table: dict[str, list[_ColumnRef]] = {}
+    for r in refs:
+        by_table.setdefault(r.table_name, []).append(r)
     pairs = None
-    for name, df in tables.items():
-        p = _value_pairs(name, df, exact)
+    for name, cols in by_table.items():
+        p = _value_pairs(tables[name], cols, exact)
         pairs = p if pairs is None else pairs.unionByName(p)
-    keys = ["table_name", "column_name"]
-    present = F.col("k").isNotNull()
+    present = F.col("n").isNotNull() | F.col("s").isNotNull()
     if exact:
-        per_key = pairs.groupBy(*keys, "k").agg(F.count(F.lit(1)).alias("n"))
-        return per_key.groupBy(*keys).agg(
-            F.sum("n").alias("row_count"), F.sum(F.when(present, F.col("n"))).alias("non_null"),
+        per_key = pairs.groupBy("cid", "n", "s").agg(F.count(F.lit(1)).alias("c"))
+        return per_key.groupBy("cid").agg(
+            F.sum("c").alias("row_count"), F.sum(F.when(present, F.col("c"))).alias("non_null"),
             F.count_if(present).alias("distinct"))
-    return pairs.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("row_count"), F.count("k").alias("non_null"),
-        F.approx_count_distinct("k", _APPROX_RSD).alias("distinct"))
+    return pairs.groupBy("cid").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count("n").alias("non_null"),
+        F.approx_count_distinct("n", _APPROX_RSD).alias("distinct"))
+
+
+COLUMN_COUNTS_SCHEMA = "table_name string, column_name string, position int, data_type string, " \
+    "nullable boolean, row_count bigint, null_count bigint, null_percent double, " \
+    "distinct bigint, non_null bigint"
 
 
 def column_profile_of(spark: SparkSession, ds: Dataset, exact: bool) -> DataFrame:
     """One row per table and column: structure, counts and distinct values."""
-    structure = spark.createDataFrame(
-        [row for name, df in ds.tables.items() for row in _structure(name, df)], STRUCTURE_SCHEMA)
-    keys = ["table_name", "column_name"]
-    out = structure.join(_column_counts(ds.tables, exact), keys, "left")
+    refs = _column_refs(ds.tables)
+    if not refs:
+        return spark.createDataFrame([], COLUMN_COUNTS_SCHEMA)
+    structure = _structure(spark, refs)
+    # The counts hold at most one row per column of the schemas, a size known
+    # before the job runs, so they are broadcast to the structure rows.
+    counts = F.broadcast(_column_counts(ds.tables, refs, exact))
+    out = structure.join(counts, "cid", "left")
     rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
     non_null = F.coalesce(F.col("non_null"), F.lit(0)).cast("bigint")
     null_count = rows - non_null
@@ -210,8 +260,7 @@ def dataset_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_names_of(ds: Dataset) -> DataFrame:
     """Column names found in more than one table, with how many tables hold them."""
-    spark = next(iter(ds.tables.values())).sparkSession
-    names = spark.createDataFrame(
+    names = ds.session.createDataFrame(
         [(t, f.name) for t, df in ds.tables.items() for f in df.schema.fields],
         "table_name string, column_name string")
     return names.groupBy("column_name").agg(F.count_distinct("table_name").alias("tables")) \
@@ -263,9 +312,7 @@ def type_distribution_of(columns: DataFrame) -> DataFrame:
 def type_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Columns per data type across the survey dataset."""
     ds = open_dataset(spark, root)
-    spark_cols = spark.createDataFrame(
-        [row for name, df in ds.tables.items() for row in _structure(name, df)], STRUCTURE_SCHEMA)
-    return type_distribution_of(spark_cols)
+    return type_distribution_of(_structure(spark, _column_refs(ds.tables)))
 
 
 def null_summary_of(columns: DataFrame) -> DataFrame:
@@ -397,21 +444,16 @@ def verify_populated_of(spark: SparkSession, ds: Dataset, names: Sequence[str],
     A table that cannot be read counts -1 rows and fails the summary; a single
     empty table fails only its own row.
     """
-    counts = []
-    for name in names:
-        if name in ds.tables:
-            counts.append(ds.tables[name].agg(F.count(F.lit(1)).alias("rows"))
-                          .select(F.lit(name).alias("table_name"), "rows"))
-        else:
-            counts.append(spark.createDataFrame([(name, -1)], "table_name string, rows bigint"))
-    per = counts[0]
-    for c in counts[1:]:
-        per = per.unionByName(c)
+    readable = {n: ds.tables[n] for n in names if n in ds.tables}
+    per = spark.createDataFrame([(n, -1) for n in names if n not in ds.tables],
+                                "table_name string, rows bigint")
+    if readable:
+        per = row_counts(readable).unionByName(per)
     per = per.withColumn("populated", F.col("rows") > 0)
-    readable = F.col("rows") >= 0
+    was_read = F.col("rows") >= 0
     summary = per.agg(
-        F.sum(F.when(readable, F.col("rows"))).alias("total"),
-        F.count_if(readable).alias("counted"), F.count_if(~readable).alias("failed")
+        F.sum(F.when(was_read, F.col("rows"))).alias("total"),
+        F.count_if(was_read).alias("counted"), F.count_if(~was_read).alias("failed")
     ).select(F.lit("*").alias("table_name"),
              F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("rows"),
              ((F.col("counted") >= min_tables) & (F.coalesce(F.col("total"), F.lit(0)) > 0)
@@ -439,9 +481,16 @@ def profile_dataset(spark: SparkSession, root: str, target: str | None = None) -
     status = spark.createDataFrame(
         [(ds.name, n, "ok", None) for n in ds.tables]
         + [(ds.name, n, "unreadable", e) for n, e in ds.unreadable.items()], STATUS_SCHEMA)
-    columns = _exact_columns(spark, ds)
-    write_table(status, f"{target}/status")
-    write_table(table_profile_of(spark, ds), f"{target}/table_profile")
-    write_table(columns, f"{target}/column_profile")
-    write_table(complexity_of(ds, catalog.SURVEY_FOREIGN_KEYS), f"{target}/schema_complexity")
+    outputs = {
+        "status": status,
+        "table_profile": table_profile_of(spark, ds),
+        "column_profile": _exact_columns(spark, ds),
+        "schema_complexity": complexity_of(ds, catalog.SURVEY_FOREIGN_KEYS),
+    }
+    # The writes are independent jobs: submitted together, the small ones run
+    # while the column counts occupy the executors. Any failed write raises.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        done = [pool.submit(write_table, df, f"{target}/{name}") for name, df in outputs.items()]
+        for d in done:
+            d.result()
     return spark.read.parquet(f"{target}/column_profile")

@@ -45,3 +45,19 @@ def test_filtered_sum_known_answer(spark, small_root):
     expected = wide.where((F.col("unit") == "N1W4") & (F.col("collection_year") == 64)) \
         .agg(F.sum("blades")).first()[0]
     assert total == expected
+
+
+def test_multiset_differences_brute_force(spark):
+    from collections import Counter
+    # Made-up answers: repeated rows, a NULL key and rows only one side has.
+    base = [(1, 5), (1, 5), (2, 7), (None, 3), (4, 1)]
+    answers = {"base": base, "fewer": [(1, 5), (2, 7), (None, 3), (9, 9), (9, 9)],
+               "same": list(reversed(base)), "empty": []}
+    frames = {k: spark.createDataFrame(v, "ssn long, obsidian_total int")
+              for k, v in answers.items()}
+    got = {r.layout: (r.rows, r.missing, r.extra) for r in
+           layouts.multiset_differences(frames, "base", ["ssn", "obsidian_total"]).collect()}
+    b = Counter(base)
+    want = {k: (len(v), sum((b - Counter(v)).values()), sum((Counter(v) - b).values()))
+            for k, v in answers.items()}
+    assert got == want

@@ -155,3 +155,39 @@ def test_profile_dataset_writes_metrics(spark, small_root, tmp_path):
     assert cols.count() == sum(len(s.fields) for s in catalog.SURVEY_SCHEMAS.values())
     for kind in ("status", "table_profile", "column_profile", "schema_complexity"):
         assert spark.read.parquet(f"{target}/{kind}").count() > 0
+
+
+def test_exact_distinct_on_edge_values(spark):
+    import datetime as dt
+    long_a, long_b = "x" * 70 + "a", "x" * 70 + "b"
+    rows = [
+        (1, True, dt.date(2020, 1, 1), 0.0, "a", long_a, [1, None]),
+        (-1, False, dt.date(1960, 5, 2), -0.0, "A", long_b, [1, None]),
+        (None, None, None, float("nan"), "a ", long_a, [None, 1]),
+        (1, True, dt.date(2020, 1, 1), float("nan"), None, None, None),
+    ]
+    df = spark.createDataFrame(rows, "i int, b boolean, d date, x double, s string, "
+                                     "t string, l array<int>")
+    ds = profile.Dataset("d", {"edge": df}, {}, {}, spark)
+    got = {r.column_name: (r.distinct, r.null_count)
+           for r in profile.column_profile_of(spark, ds, exact=True).collect()}
+    # 0.0 and -0.0 are one value, NaN another; case and trailing blanks count;
+    # long texts differ only after the inline limit; a list holding nulls is a value.
+    assert got == {"i": (2, 1), "b": (2, 1), "d": (2, 1), "x": (2, 0), "s": (3, 1),
+                   "t": (2, 1), "l": (2, 1)}
+
+
+def test_profile_dataset_of_folder_without_tables(spark, tmp_path):
+    target = str(tmp_path / "metrics")
+    cols = profile.profile_dataset(spark, str(tmp_path / "nothing"), target)
+    assert cols.count() == 0
+    status = spark.read.parquet(f"{target}/status").collect()
+    assert len(status) == len(catalog.SURVEY_TABLES)
+    assert {r.status for r in status} == {"unreadable"}
+
+
+def test_row_counts_include_empty_tables(spark):
+    from tessera.operators.aggregate import row_counts
+    tables = {"three": spark.range(3), "none": spark.range(0), "one": spark.range(1)}
+    assert {r.table_name: r.rows for r in row_counts(tables).collect()} == \
+        {"three": 3, "none": 0, "one": 1}
