@@ -22,7 +22,8 @@ from tessera import catalog
 from tessera.operators.aggregate import row_counts
 from tessera.operators.joins import bounded_broadcast
 from tessera.operators.order import global_rank
-from tessera.plans.flatten import SURVEY_WIDE, flatten
+from tessera.plans.flatten import SURVEY_WIDE, build_wide, flatten
+from tessera.sources.tables import stored_bytes
 
 COUNTED_TABLES = ("survey_units", "unit_admin", "lithic_counts", "unit_personnel",
                   "code_lookups", "artifact_facts", "unit_attributes", "unit_versions")
@@ -190,6 +191,42 @@ def compare_layouts(spark: SparkSession, root: str) -> DataFrame:
     return multiset_differences(answers, "wide", keys)
 
 
+# The normalized layout the wide tables are built from.
+NORMALIZED_TABLES = (SURVEY_WIDE.spine, *[n for n, _ in SURVEY_WIDE.satellites],
+                     SURVEY_WIDE.bridge, "code_lookups")
+
+_STORAGE_META = "name string, layout string, columns int, bytes bigint"
+
+
+def layout_storage(spark: SparkSession, root: str) -> DataFrame:
+    """Tables, columns, rows and stored bytes of each survey layout.
+
+    'normalized' is the spine, its satellites, the worker bridge and the code
+    lookups as given; 'wide_numeric' and 'wide_decoded' are the wide tables
+    built from them and written as Parquet under the shared work folder. Rows
+    are counted by one job over all tables; bytes are the sizes of the files
+    under each table's folder. bytes_per_unit divides by the survey units in
+    the spine, so layouts of different row counts compare.
+    """
+    paths = {f"normalized.{n}": ("normalized", catalog.table_path(root, n))
+             for n in NORMALIZED_TABLES}
+    for layout, decoded in (("wide_numeric", False), ("wide_decoded", True)):
+        paths[f"{layout}.table"] = (layout, build_wide(spark, root, decoded=decoded).path)
+    tables = {name: spark.read.parquet(path) for name, (_, path) in paths.items()}
+    meta = spark.createDataFrame(
+        [(name, layout, len(tables[name].columns), stored_bytes(spark, path))
+         for name, (layout, path) in paths.items()], _STORAGE_META)
+    # One row per table on both sides: a size known before the job runs.
+    per_table = meta.join(F.broadcast(row_counts(tables).withColumnRenamed("table_name", "name")),
+                          "name")
+    units = per_table.where(F.col("name") == f"normalized.{SURVEY_WIDE.spine}") \
+        .select("rows").scalar()
+    return per_table.groupBy("layout").agg(
+        F.count(F.lit(1)).cast("int").alias("tables"), F.sum("columns").cast("int").alias("columns"),
+        F.sum("rows").cast("bigint").alias("rows"), F.sum("bytes").cast("bigint").alias("bytes")
+    ).withColumn("bytes_per_unit", F.try_divide(F.col("bytes").cast("double"), units))
+
+
 # Reference SQL (DuckDB) for the layout queries, used by the tests.
 COUNT_ROWS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}"

@@ -17,7 +17,6 @@ The metric frames are small (one row per table or column) and are written by
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -31,7 +30,7 @@ from tessera.catalog import ForeignKey
 from tessera.functions.numeric import safe_ratio
 from tessera.operators.aggregate import row_counts
 from tessera.session import work_dir
-from tessera.sources.tables import write_table
+from tessera.sources.tables import stored_bytes, write_tables
 
 # Text longer than this is represented by its hash when counting distinct values.
 _INLINE_TEXT = 64
@@ -69,14 +68,6 @@ def open_dataset(spark: SparkSession, root: str, names: Sequence[str] = catalog.
     return Dataset(dataset, tables, bad, paths, spark)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` (metadata only, no data read)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
-
-
 TABLE_PROFILE_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()), T.StructField("table_name", T.StringType()),
     T.StructField("kind", T.StringType()), T.StructField("rows", T.LongType()),
@@ -487,10 +478,5 @@ def profile_dataset(spark: SparkSession, root: str, target: str | None = None) -
         "column_profile": _exact_columns(spark, ds),
         "schema_complexity": complexity_of(ds, catalog.SURVEY_FOREIGN_KEYS),
     }
-    # The writes are independent jobs: submitted together, the small ones run
-    # while the column counts occupy the executors. Any failed write raises.
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        done = [pool.submit(write_table, df, f"{target}/{name}") for name, df in outputs.items()]
-        for d in done:
-            d.result()
+    write_tables(outputs, target)
     return spark.read.parquet(f"{target}/column_profile")

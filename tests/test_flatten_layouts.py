@@ -61,3 +61,30 @@ def test_multiset_differences_brute_force(spark):
     want = {k: (len(v), sum((b - Counter(v)).values()), sum((Counter(v) - b).values()))
             for k, v in answers.items()}
     assert got == want
+
+
+def test_layout_storage_brute_force(spark, small_root):
+    import os
+
+    import pandas as pd
+
+    def size(path):
+        if os.path.isfile(path):
+            return os.path.getsize(path)
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, fs in os.walk(path) for f in fs)
+
+    got = {r.layout: r for r in layouts.layout_storage(spark, small_root).collect()}
+    assert set(got) == {"normalized", "wide_numeric", "wide_decoded"}
+    frames = {t: pd.read_parquet(f"{small_root}/{t}.parquet") for t in layouts.NORMALIZED_TABLES}
+    units = len(frames["survey_units"])
+    norm = got["normalized"]
+    assert norm.tables == len(frames)
+    assert norm.rows == sum(len(f) for f in frames.values())
+    assert norm.columns == sum(len(f.columns) for f in frames.values())
+    assert norm.bytes == sum(size(f"{small_root}/{t}.parquet") for t in frames)
+    assert norm.bytes_per_unit == pytest.approx(norm.bytes / units)
+    wide = flatten.build_wide_numeric(spark, small_root)
+    for name in ("wide_numeric", "wide_decoded"):
+        r = got[name]
+        assert (r.tables, r.columns, r.rows) == (1, len(wide.columns), wide.count())
+        assert r.bytes > 0 and r.bytes_per_unit == pytest.approx(r.bytes / units)
