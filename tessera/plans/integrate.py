@@ -4,6 +4,7 @@
 * align attribute names and code types across layout versions;
 * pick each source's current version of a unit, list cell-level differences
   between sources, and merge sources column by column by priority;
+* list every unit's versions in load order with the columns each one changed;
 * roll companion lots up to survey units;
 * normalize grid designations and map raw values to a controlled vocabulary.
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tessera import catalog
 from tessera.functions.text import remove_ws, snake_case, strip_ws
 from tessera.operators.pivot import long_to_wide, wide_to_long
+from tessera.operators.order import global_rank
 from tessera.plans.flatten import LITHIC_COLUMNS
 from tessera.session import work_dir
 from tessera.sources.tables import write_table
@@ -100,6 +102,50 @@ def reconcile_versions(spark: SparkSession, root: str, a_source: str = "field_no
     return reconcile(a, b, "ssn", VERSION_COLUMNS)
 
 
+HISTORY_COLUMNS = ("source", "lot_no", *VERSION_COLUMNS, "ceramic_total")
+
+
+def version_history_of(versions: DataFrame, key: str = "ssn",
+                       columns: Sequence[str] = HISTORY_COLUMNS) -> DataFrame:
+    """Every version of every key in load order, with the columns it changed.
+
+    Rows sharing a record_id are copies and count once; rows without a key
+    belong to no unit and are left out. version numbers a key's versions from 1
+    by (loaded_at, record_id). changed lists, in ``columns`` order, the columns
+    whose value differs from the key's previous version (NULL equals NULL); it
+    is NULL for a first version.
+
+    A window per key would sort a key holding most versions in one task.
+    Instead all versions get one global position in (key, loaded_at,
+    record_id) order, from a range-partitioned sort that splits a large key
+    across tasks, and each version is joined to the one at the position
+    before it: an equi-join on unique positions.
+    """
+    kept = dict.fromkeys(["source", *columns])
+    v = versions.where(F.col(key).isNotNull()).dropDuplicates(["record_id"]) \
+        .select(key, "record_id", "loaded_at", *kept)
+    ranked = global_rank(v, [F.col(key).asc(), F.col("loaded_at").asc_nulls_first(),
+                             F.col("record_id").asc()], "__pos")
+    before = ranked.select((F.col("__pos") + 1).alias("__pos"), F.col(key).alias("__prev_key"),
+                           *[F.col(c).alias(f"__prev_{c}") for c in columns])
+    first = ranked.groupBy(key).agg(F.min("__pos").alias("__first"))
+    pairs = ranked.join(before, "__pos", "left").join(first, key)
+    follows = F.coalesce(F.col("__prev_key") == F.col(key), F.lit(False))
+    diffs = F.filter(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"__prev_{c}")), F.lit(c)) for c in columns]),
+        lambda name: name.isNotNull())
+    changed = F.when(follows, diffs)
+    return pairs.select(
+        key, (F.col("__pos") - F.col("__first") + 1).cast("int").alias("version"),
+        "record_id", "source", "loaded_at", changed.alias("changed"),
+        F.when(follows, F.size(diffs)).alias("n_changed"))
+
+
+def version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each survey unit's versions in load order with the columns each changed."""
+    return version_history_of(catalog.read_table(spark, root, "unit_versions"))
+
+
 def merge_by_priority(versions: DataFrame, columns: Sequence[str], rank: Mapping[str, int],
                       multi_row_sources: Sequence[str] = ("companion_lots",)) -> DataFrame:
     """Per key and column, the value of the best-ranked source that has one.

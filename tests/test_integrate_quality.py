@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tessera import catalog
 from tessera.operators.pivot import restore_wide
 from tessera.plans import integrate as I
 from tessera.plans import quality as Q
@@ -101,3 +103,49 @@ def test_rules_on_made_up_rows(spark):
     got = {r.rule: (r.checked, r.failed, r.pass_rate) for r in summary.collect()}
     assert got == {"u": (2, 1, 50.0), "a": (3, 2, 33.33), "fk": (3, 1, 66.67)}
     assert quarantine.count() == 4
+
+
+def _history_brute_force(pdf, columns):
+    pdf = pdf[pdf.ssn.notna()].drop_duplicates("record_id")
+    pdf = pdf.sort_values(["ssn", "loaded_at", "record_id"])
+    out = {}
+    for _, g in pdf.groupby("ssn", sort=False):
+        prev = None
+        for i, row in enumerate(g.itertuples(index=False), start=1):
+            changed = None
+            if prev is not None:
+                changed = [c for c in columns if not (
+                    (pd.isna(getattr(row, c)) and pd.isna(getattr(prev, c)))
+                    or getattr(row, c) == getattr(prev, c))]
+            out[row.record_id] = (int(row.ssn), i, changed)
+            prev = row
+    return out
+
+
+def test_version_history_brute_force(spark, root):
+    from tessera.plans import integrate
+    pdf = pd.read_parquet(f"{root}/unit_versions.parquet")
+    want = _history_brute_force(pdf, integrate.HISTORY_COLUMNS)
+    got = {r.record_id: (r.ssn, r.version, None if r.changed is None else list(r.changed))
+           for r in integrate.version_history(spark, root).collect()}
+    assert got == want
+
+
+def test_version_history_of_one_large_unit(spark):
+    import datetime as dt
+
+    from tessera.plans import integrate
+    # Made-up versions: one unit holds most rows, with a copied record and a tie in load time.
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(i, "field_notes", 7, None, "S", "A", "N1W4", 10, 20, 64 + (i // 3), None,
+             t0 + dt.timedelta(hours=i // 2)) for i in range(60)]
+    rows += [(0, "field_notes", 7, None, "S", "A", "N1W4", 10, 20, 64, None, t0),
+             (100, "lab_catalog", 8, 1, "S", None, "N2W4", None, 5, 70, 3, t0),
+             (101, "lab_catalog", None, 1, "S", None, "N2W4", None, 5, 70, 3, t0)]
+    df = spark.createDataFrame(rows, catalog.SURVEY_SCHEMAS["unit_versions"])
+    pdf = df.toPandas()
+    want = _history_brute_force(pdf, integrate.HISTORY_COLUMNS)
+    got = {r.record_id: (r.ssn, r.version, None if r.changed is None else list(r.changed))
+           for r in integrate.version_history_of(df).collect()}
+    assert got == want
+    assert got[3] == (7, 4, ["collection_year"])
