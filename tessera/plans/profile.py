@@ -34,7 +34,10 @@ from tessera.sources.tables import stored_bytes, write_tables
 
 # Text longer than this is represented by its hash when counting distinct values.
 _INLINE_TEXT = 64
-_APPROX_RSD = 0.01
+# Relative standard error of the HyperLogLog++ sketches: 2% keeps an estimate
+# within 5% of the exact count about 99% of the time and beyond 10% essentially
+# never, with sketches of a few kilobytes (a 1% sketch is four times larger).
+_APPROX_RSD = 0.02
 
 
 @dataclass
@@ -181,7 +184,7 @@ def _column_counts(tables: Mapping[str, DataFrame], refs: Sequence[_ColumnRef],
     """Rows, non-null values and distinct values per column id, one scan per table.
 
     Exact mode counts each (column, key) first and then the keys per column;
-    approximate mode keeps one HyperLogLog++ sketch per column (1% relative
+    approximate mode keeps one HyperLogLog++ sketch per column (2% relative
     standard error), so what crosses the shuffle is a few kilobytes per column.
     """
     by_table: dict[str, list[_ColumnRef]] = {}
