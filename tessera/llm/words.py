@@ -59,8 +59,14 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words (A-Z lower-cased, split at ASCII white space) and where
     each text's words start; the last entry is the total."""
+    hashes, starts, _, offsets = word_places(texts)
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, first bytes and ends of all words in :func:`text_buffer`, and its offsets."""
     data, offsets = text_buffer(texts)
-    hashes, starts = [], []
+    hashes, starts, ends = [], [], []
     lo, n = 0, len(data)
     while lo < n:
         hi = min(lo + _WINDOW, n)
@@ -70,13 +76,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             cut = max(lo + gaps[-1] + 1 if len(gaps) else lo, edge)
             hi = cut if cut > lo else _next_cut(data, offsets, hi)
         cuts = offsets[np.searchsorted(offsets, lo, "right"):np.searchsorted(offsets, hi)]
-        h, s = _window_hashes(data[lo:hi], cuts - lo)
+        h, s, e = _window_hashes(data[lo:hi], cuts - lo)
         hashes.append(h)
         starts.append(s + lo)
+        ends.append(e + lo)
         lo = hi
-    if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
+    none = np.zeros(0, np.int64)
+    return (np.concatenate([none.astype(np.uint64), *hashes]), np.concatenate([none, *starts]),
+            np.concatenate([none, *ends]), offsets)
 
 
 def _next_cut(data: np.ndarray, offsets: np.ndarray, at: int) -> int:
@@ -86,7 +93,7 @@ def _next_cut(data: np.ndarray, offsets: np.ndarray, at: int) -> int:
     return at + int(gaps[0]) if len(gaps) else end
 
 
-def _window_hashes(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _window_hashes(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = ~_SPACES[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -99,7 +106,7 @@ def _window_hashes(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.n
         _powers(int(_BASE), len(data)), _powers(pow(int(_BASE), -1, 1 << 64), len(data)))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODE[data] * up[:len(data)], out=total[1:])
-    return mix((total[end + 1] - total[start]) * down[start]), start
+    return mix((total[end + 1] - total[start]) * down[start]), start, end + 1
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
