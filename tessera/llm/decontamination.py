@@ -123,6 +123,5 @@ def decontaminate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The documents without those that :func:`is_contaminated` marks; columns stay as they are."""
-    mark = "__hits"
-    return docs.withColumn(mark, benchmark_hits(F.col(text), benchmark)) \
-        .where(~is_contaminated(F.col(f"{mark}.n_words"), F.col(f"{mark}.n_hit"))).drop(mark)
+    hits = benchmark_hits(F.col(text), benchmark)
+    return docs.where(~is_contaminated(hits["n_words"], hits["n_hit"]))

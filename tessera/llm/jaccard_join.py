@@ -59,7 +59,7 @@ def sketch(text: Column) -> Column:
 
     Of equal sets that one task meets, only the first gets regions: copies need no search.
     """
-    @arrow_udf(f"struct<n:bigint,set_id:bigint,point:binary,regions:array<bigint>>")
+    @arrow_udf("struct<n:bigint,set_id:bigint,point:binary,regions:array<bigint>>")
     def make(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen: set[int] = set()
         for batch in batches:
