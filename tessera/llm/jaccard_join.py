@@ -153,8 +153,23 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return read.where("shingles IS NOT NULL").join(wanted, "doc_id").select("set_id", "shingles").dropDuplicates(["set_id"])
 
 
-def _candidates(shared: DataFrame, points: DataFrame, parts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of one region that the tree can't rule out and that aren't connected yet.
+def _nearest(points: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Positions of the pairs (x, y) that are the nearest, by count vectors, of either end."""
+    if not len(x):
+        return x
+    size = points.sum(1)
+    near = np.concatenate([np.minimum(points[x[i:i + 32768]], points[y[i:i + 32768]]).sum(1)
+                           for i in range(0, len(x), 32768)]) / (size[x] + size[y])
+    best = []
+    for end in (x, y):
+        order = np.lexsort((-near, end))
+        best.append(order[np.append(True, np.diff(end[order]) != 0)])
+    return np.unique(np.concatenate(best))
+
+
+def _candidates(shared: DataFrame, points: DataFrame, parts: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs (a, b) of one region that the tree can't rule out and that aren't connected yet;
+    with ``nearest`` only those of each set with its nearest in the region.
 
     A region of many sets is cut into blocks, and each pair of blocks is searched by itself.
     """
@@ -182,7 +197,11 @@ def _candidates(shared: DataFrame, points: DataFrame, parts: DataFrame) -> DataF
             x, y = CountTree(points[b]).search(points[a]) if len(a) and len(b) else (a[:0], b[:0])
             x, y = a[x], b[y]
             ok = part[x] != part[y]
-            low, high = np.minimum(ids[x[ok]], ids[y[ok]]), np.maximum(ids[x[ok]], ids[y[ok]])
+            x, y = x[ok], y[ok]
+            if nearest:
+                keep = _nearest(points, x, y)
+                x, y = x[keep], y[keep]
+            low, high = np.minimum(ids[x], ids[y]), np.maximum(ids[x], ids[y])
             new = set(zip(low.tolist(), high.tolist(), strict=True)) - done
             if len(done) > 500_000:
                 done.clear()
@@ -216,8 +235,9 @@ def link_texts(docs: DataFrame) -> DataFrame:
     rows without an id are in no one's component but their own (null).
 
     Equal sets are one node. In each region every set is first compared with the one that it
-    shares most regions with; trees then search only between sets not connected so far, so
-    a large group of near copies costs about one comparison a text, not one a pair.
+    shares most regions with. Trees then search only between sets not connected so far,
+    first for each set's nearest and at last for all, so a large group of near copies costs
+    a few comparisons a text, not one a pair.
     """
     checkpoint_dir(docs.sparkSession)
     made = docs.select("doc_id", sketch(F.col("text")).alias("s")).select("doc_id", "s.*").checkpoint()
@@ -234,8 +254,10 @@ def link_texts(docs: DataFrame) -> DataFrame:
     links = _verified(closest, sets).checkpoint()
     points = nodes.where("point IS NOT NULL").join(shared.select("set_id").distinct(), "set_id", "left_semi") \
         .groupBy("set_id").agg(F.first("point").alias("point"))
-    more = _verified(_candidates(shared, points, connected_components(links, "a", "b")), sets)
-    groups = connected_components(links.union(more), "a", "b").withColumnRenamed("node", "set_id")
+    for nearest in (True, False):
+        parts = connected_components(links, "a", "b")
+        links = links.union(_verified(_candidates(shared, points, parts, nearest), sets)).checkpoint()
+    groups = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
     named = reps.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = named.join(smallest, "component").select("set_id", "component_id")
