@@ -131,10 +131,10 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
     """
     rows = [(r.label, r.t) for r in training_rows(docs, labels, "quality", fold(F.col("doc_id"), 5) != 0, max_rows)
             .select("label", _traits(F.col("text")).alias("t")).toLocalIterator()]
-    everything = np.array([t for _, t in rows]).reshape(len(rows), -1)
     good = np.array([y == 1 for y, _ in rows], bool)
     if not good.any():
         return QualityModel(np.zeros((8, 1)), np.zeros((8, 2)), 0.0)
+    everything = np.array([t for _, t in rows])
     return fit_quality(everything[good], everything, min(float(good.mean()), 0.99))
 
 
