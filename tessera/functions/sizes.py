@@ -33,4 +33,5 @@ def bytes_to_mb_text(c) -> Column:
     b = _col(c)
     mb = F.round(b.cast("double") / F.lit(1024.0 * 1024.0), 2)
     return F.when(b.isNull() | (b <= 0), F.lit("0 MB")).otherwise(
-        F.concat(mb.cast("string"), F.lit(" MB")))
+        # by way of a decimal, as large doubles turn into scientific notation
+        F.concat(F.regexp_replace(mb.cast("decimal(38,2)").cast("string"), "0$", ""), F.lit(" MB")))

@@ -38,10 +38,11 @@ def extract_northern_units(spark: SparkSession, root: str, schema: str = "legacy
     The schema name is bound as an identifier, never spliced into the SQL
     text; a name the catalog cannot hold (spaces, dots, quotes) fails cleanly.
     """
-    location = work_dir(spark, "schemas")
-    register_in_schema(spark, schema, "survey_units", catalog.table_path(root, "survey_units"),
-                       location)
-    return extract_query(spark, schema, min_northing)
+    path = catalog.table_path(root, "survey_units")
+    # A name of its own for each source, so no other table of the schema is touched.
+    table = f"survey_units_{hashlib.sha1(path.encode('utf-8')).hexdigest()[:12]}"
+    register_in_schema(spark, schema, table, path, work_dir(spark, "schemas"))
+    return extract_query(spark, schema, min_northing, table)
 
 
 def write_table_metrics(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ kind's files in one Spark scan, skipping files that cannot be parsed.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -18,27 +19,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# CSV dialect of metric files: header line, '"' quotes doubled inside fields,
-# NULL as an empty field, ISO timestamps.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
+# CSV dialect of metric files: header line, '"' quotes doubled inside fields, text kept with
+# its spaces, NULL as an empty field and empty text as "", ISO timestamps.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "quote": '"', "escape": '"',
                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "multiLine": "true"}
 
 
+# On reading, an empty field becomes this mark, which no text equals, and then NULL.
+_NULL_MARK = "\N{NULL}null\N{NULL}"
+_log = logging.getLogger(__name__)
+
+
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _replace(spark: SparkSession, source, target) -> None:
+    """Move a file to its final name in one step, over an earlier one; raises if that fails."""
+    context, jvm = spark.sparkContext, spark.sparkContext._jvm
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = context._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), context._jsc.hadoopConfiguration())
+    files.rename(source, files.makeQualified(target), options)
+
+
 def write_metrics(df: DataFrame, kind: str, folder: str, dataset_col: str = "dataset",
                   fmt: str = "csv") -> DataFrame:
     """Write one ``<dataset>_<kind>.<fmt>`` file per dataset that has rows.
 
     Returns (dataset, file_name, rows) per written file. Rows of one dataset
     are sent to one task (hash partitioning on the dataset), written by Spark
-    into a staging folder made for this call, then moved to their final names;
-    the staging folder is removed afterwards.
+    into a staging folder made for this call, then moved to their final names,
+    where they replace files of an earlier write; the staging folder is removed
+    afterwards.
     """
     spark = df.sparkSession
     counts = df.groupBy(dataset_col).agg(F.count(F.lit(1)).alias("rows"))
@@ -47,7 +64,7 @@ def write_metrics(df: DataFrame, kind: str, folder: str, dataset_col: str = "dat
     writer = df.withColumn(part_col, F.col(dataset_col)).repartition(part_col) \
         .write.mode("overwrite").partitionBy(part_col)
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(staging)
+        writer.options(**CSV_OPTIONS, nullValue="").csv(staging)
     else:
         writer.json(staging)
     jvm, fs, _ = _jvm_fs(spark, staging)
@@ -65,7 +82,7 @@ def write_metrics(df: DataFrame, kind: str, folder: str, dataset_col: str = "dat
             if len(parts) != 1:
                 raise RuntimeError(f"expected one file for dataset {dataset}, found {len(parts)}")
             file_name = f"{dataset}_{kind}.{fmt}"
-            fs.rename(parts[0], jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}"))
+            _replace(spark, parts[0], jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}"))
             written.append((dataset, file_name))
         fs.delete(staging_path, True)
     names = spark.createDataFrame(written, f"{dataset_col} string, file_name string")
@@ -110,35 +127,60 @@ def discover_metric_files(spark: SparkSession, folder: str,
     return sorted(found.values(), key=lambda f: (f.kind, f.dataset))
 
 
+def _json_forms(spark: SparkSession, paths: list[str]) -> tuple[list[str], list[str]]:
+    """The files with a JSON value on each line, and those that are one sound document."""
+    if not paths:
+        return [], []
+    path = F.col("_metadata.file_path")
+
+    def sound(df: DataFrame) -> set[str]:
+        return {spark.sparkContext._jvm.org.apache.hadoop.fs.Path(r[0]).toString() for r in df.collect()}
+
+    first = spark.read.text(paths).where("trim(value) != ''") \
+        .select(path.alias("path"), "value", F.monotonically_increasing_id().alias("line")) \
+        .groupBy("path").agg(F.min_by("value", "line").alias("value"))
+    lines = sound(first.where(F.try_parse_json("value").isNotNull()).select("path"))
+    rest = [p for p in paths if p not in lines]
+    documents = sound(spark.read.text(rest, wholetext=True).where(F.try_parse_json("value").isNotNull())
+                      .select(path)) if rest else set()
+    for p in rest:
+        if p not in documents:
+            _log.warning("skipped %s: not readable as JSON", p)
+    return [p for p in paths if p in lines], [p for p in rest if p in documents]
+
+
 def read_metric_files(spark: SparkSession, folder: str, kinds: Sequence[str],
                       baseline_prefix: str | None = None,
                       schemas: dict[str, T.StructType] | None = None) -> dict[str, DataFrame]:
     """Read every discovered metric kind into one frame with dataset columns.
 
-    Each kind's files are read in one scan (``ignoreCorruptFiles`` skips files
-    that cannot be parsed); the dataset name comes from the file name, and
-    ``is_baseline`` marks datasets whose name starts with ``baseline_prefix``.
+    Each kind's files of one form are read in one scan. JSON files may hold a record a
+    line or one (indented) document, an object or an array of them; a document that
+    cannot be parsed is skipped with a warning. The dataset name comes from the file
+    name, and ``is_baseline`` marks datasets whose name starts with ``baseline_prefix``.
     """
     files = discover_metric_files(spark, folder, kinds)
     out: dict[str, DataFrame] = {}
     for kind in sorted({f.kind for f in files}):
         frames = []
-        for fmt in ("csv", "json"):
-            paths = [f.path for f in files if f.kind == kind and f.fmt == fmt]
+        csv = [f.path for f in files if f.kind == kind and f.fmt == "csv"]
+        lines, documents = _json_forms(spark, [f.path for f in files if f.kind == kind and f.fmt == "json"])
+        for fmt, paths, options in (("csv", csv, CSV_OPTIONS | {"nullValue": _NULL_MARK, "emptyValue": ""}),
+                                    ("json", lines, {"mode": "DROPMALFORMED"}),
+                                    ("json", documents, {"multiLine": "true"})):
             if not paths:
                 continue
-            reader = spark.read.option("ignoreCorruptFiles", "true")
+            reader = spark.read.options(**options)
             if schemas and kind in schemas:
                 reader = reader.schema(schemas[kind])
-            if fmt == "csv":
-                df = reader.options(**CSV_OPTIONS).csv(paths)
-            else:
-                df = reader.option("mode", "DROPMALFORMED").json(paths)
+            df = reader.format(fmt).load(paths)
             pattern = rf"^(.*)_{re.escape(kind)}\.{fmt}$"
             df = df.withColumn("source_dataset",
                                F.regexp_extract(F.col("_metadata.file_name"), pattern, 1)) \
                 .withColumn("file_format", F.lit(fmt))
             frames.append(df)
+        if not frames:
+            continue
         combined = frames[0]
         for f in frames[1:]:
             combined = combined.unionByName(f, allowMissingColumns=True)

@@ -37,29 +37,25 @@ def test_matches_reference_sql(spark, root, query, sql):
 
 
 def test_efficiency_known_answers(spark):
-    # Made-up run log: db1 against baseline bench_1, per category minimum baseline.
+    # Made-up run log; the fastest baseline run is 40 ms for reads and 250 ms for loads.
     rows = [
-        (1, "db1", "SELECT - query1", "Success", "100"),
-        (2, "bench_1", "SELECT - query1", "Success", "120"),
-        (3, "db1", "SELECT - query2", "Success", "200"),
-        (4, "bench_1", "SELECT - query2", "Success", "180"),
-        (5, "db1", "INSERT - query3", "Failed", "150"),
-        (6, "bench_1", "INSERT - query3", "Success", "300"),
-        (7, "db1", "SELECT - query4", "Success", "80"),
-        (8, "bench_1", "SELECT - query4", "Success", "85"),
-        (9, "db1", "UPDATE - query5", "Success", "90"),
-        (10, "bench_1", "UPDATE - query5", "Success", "95"),
+        (11, "bench_flat", "Read - by site", "Success", "64"),
+        (12, "bench_tall", "Read - by site", "Success", "40"),
+        (13, "wide", "Read - by site", "Success", "10"),
+        (14, "wide", "Read - by year", "Success", "50"),
+        (15, "bench_flat", "Load - all", "Success", "250"),
+        (16, "wide", "Load - all", "Success", "1000"),
+        (17, "wide", "Load - all", "Timeout", "5"),
     ]
     runs = spark.createDataFrame(rows, "run_id long, dataset string, query_name string, "
                                        "status string, latency_ms string")
     got = {r.run_id: (r.efficiency, r.improvement)
            for r in benchmarks.efficiency_factors_of(runs).collect()}
-    assert got[1] == (1.18, 15.0)
-    assert got[3] == (2.35, 57.5)
-    assert 5 not in got
-    assert got[7] == (0.94, -6.25)
-    assert got[9] == (0.95, -5.56)
-    assert got[2][1] == 0.0
+    assert got[13] == (0.25, -300.0)
+    assert got[14] == (1.25, 20.0)
+    assert got[16] == (4.0, 75.0)
+    assert 17 not in got
+    assert got[12][1] == 0.0
 
 
 def test_no_baseline_gives_null_factors(spark):
@@ -73,3 +69,10 @@ def test_latency_bounds_are_ordered(spark, small_root):
     edges = [r.edge for r in benchmarks.latency_bounds(spark, small_root).orderBy("position")
              .collect()]
     assert len(edges) == 11 and edges == sorted(edges)
+
+
+def test_sizes_stay_plain_numbers(spark):
+    from tessera.functions.sizes import bytes_to_mb_text, size_to_bytes
+    sizes = spark.createDataFrame([("20480 GB",), ("5935000 bytes",), ("24 kB",), ("n/a",)], "size string")
+    assert [r[0] for r in sizes.select(bytes_to_mb_text(size_to_bytes("size"))).collect()] == \
+        ["20971520.0 MB", "5.66 MB", "0.02 MB", "0 MB"]

@@ -84,20 +84,39 @@ def test_metric_files_round_trip(spark, root, tmp_path):
 
 
 def test_metric_files_tricky_text(spark, tmp_path):
-    # Made-up rows with commas, quotes, line breaks and nulls in text.
-    rows = [("d1", 'a "quoted", text', "line1\nline2"), ("d1", None, ""), ("d2", "x", None)]
+    # Made-up rows with commas, quotes, line breaks, outer spaces, empty text and nulls.
+    rows = [("d1", 'a "quoted", text', "line1\nline2"), ("d1", None, ""), ("d2", " padded ", None)]
     df = spark.createDataFrame(rows, "dataset string, a string, b string")
     folder = str(tmp_path / "m")
     files = {r.dataset: r for r in write_metrics(df, "notes", folder).collect()}
     assert files["d1"].rows == 2 and files["d2"].file_name == "d2_notes.csv"
     back = read_metric_files(spark, folder, ["notes"], schemas={"notes": df.schema})["notes"]
-    got = sorted(back.select("dataset", "a", "b").collect(), key=str)
-    want = sorted(df.collect(), key=str)
-    assert [(r.dataset, r.a) for r in got] == [(r.dataset, r.a) for r in want]
-    assert {r.b for r in got} >= {"line1\nline2"}
+    assert spark_rows(back.select("dataset", "a", "b")) == spark_rows(df)
+    write_metrics(df.where("b is null"), "notes", folder)  # replaces the file of d2 alone
+    assert spark_rows(read_metric_files(spark, folder, ["notes"], schemas={"notes": df.schema})["notes"]
+                      .select("dataset", "a", "b")) == spark_rows(df)
     assert write_metrics(df.where("false"), "notes", str(tmp_path / "empty")).count() == 0
 
 
+def test_json_documents_and_lines_are_read(spark, tmp_path, caplog):
+    files = {"a": '[\n  {\n    "n": 1\n  },\n  {"n": 2}\n]', "b": '{\n  "n": 3\n}', "c": '{"n": 4}\n{"n": 5}\n', "d": '{broken\n"n"'}
+    for name, text in files.items():
+        (tmp_path / f"{name}_runs.json").write_text(text)
+    rows = read_metric_files(spark, str(tmp_path), ["runs"])["runs"].collect()
+    assert sorted((r.source_dataset, r.n) for r in rows) == [("a", 1), ("a", 2), ("b", 3), ("c", 4), ("c", 5)]
+    assert "d_runs.json" in caplog.text
+
+
+def test_extraction_never_drops_a_table(spark, small_root, tmp_path):
+    from tessera.sources.tables import register_in_schema
+    spark.sql("CREATE DATABASE IF NOT EXISTS own_survey")
+    spark.range(5).write.saveAsTable("own_survey.survey_units")
+    with pytest.raises(ValueError, match="another table"):
+        register_in_schema(spark, "own_survey", "survey_units", f"{small_root}/survey_units.parquet", str(tmp_path))
+    assert ingest.extract_northern_units(spark, small_root, schema="own_survey").count() > 0
+    assert spark.table("own_survey.survey_units").count() == 5
+
+
 def test_discovery_prefers_longest_kind_and_csv(spark, tmp_path):
     folder = tmp_path / "m"
     folder.mkdir()
