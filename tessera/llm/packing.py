@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from itertools import islice
 
@@ -66,7 +67,7 @@ class WordTokenizer:
             ids = [t.id for t in self._model.tokenize(text.lower().translate(self._as_bytes))]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _part(self, word: bytes) -> bytes:
         self._known[word] = ids = self._encode(word)
