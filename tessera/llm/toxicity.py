@@ -14,7 +14,8 @@ from pyspark.sql.functions import arrow_udf
 from tessera.llm.labelled import fold, training_rows
 from tessera.llm.words import text_buffer
 
-GRAMS = (4, 5, 6)  # bytes of lower-cased text
+GRAMS = range(4, 11)  # bytes of lower-cased text; long enough for a common stem and what follows it
+REPEATS = (1, 2, 3, 5)  # an n-gram has a feature for each: it occurs at least so often
 _BITS = 20
 _SLICE_BYTES = 1 << 18  # bytes turned to n-grams at a time
 
@@ -24,60 +25,59 @@ _CODE = np.array([b + 32 if 65 <= b <= 90 else b if b >= 0x80 or 97 <= b <= 122
 
 
 def gram_rows(texts: pa.Array, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """(text number, its distinct n-gram buckets among the ``wanted``), whole texts in pieces.
+    """(text number, its distinct features among the ``wanted``), once for each text that has any.
 
-    A text longer than a slice comes in several parts that overlap by the longest n-gram.
+    Feature ``bucket * len(REPEATS) + k`` says that an n-gram occurs ``REPEATS[k]`` times or
+    more. A text longer than a slice is read in several, and its counts are carried along.
     """
     data, offsets = text_buffer(texts)
+    sought = wanted.reshape(-1, len(REPEATS)).any(1)
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _SLICE_BYTES, "right")) - 1)
         lo, hi = int(offsets[row]), int(offsets[end])
-        for at in range(lo, max(hi, lo + 1), _SLICE_BYTES):
+        pairs = np.zeros(0, np.int64)
+        for at in range(lo, hi, _SLICE_BYTES):
             to = min(hi, at + _SLICE_BYTES + max(GRAMS) - 1)
             owner = np.repeat(np.arange(row, end, dtype=np.int64), np.diff(np.clip(offsets[row:end + 1], at, to)))
-            found = [(owner[:0] << _BITS)]
-            for n in GRAMS:
-                h = _grams(data[at:to], n)
-                hit = np.flatnonzero(wanted[h])
+            found = [pairs]
+            for n, h in _grams(data[at:to]):
+                hit = np.flatnonzero(sought[h[:_SLICE_BYTES]])  # the next slice has the later ones
                 hit = hit[owner[hit] == owner[hit + n - 1]]
                 found.append((owner[hit] << _BITS) | h[hit])
-            pairs = _distinct(np.concatenate(found))
-            who = pairs >> _BITS
-            cuts = np.flatnonzero(np.diff(who)) + 1
-            for part in np.split(pairs, cuts) if len(pairs) else ():
-                yield int(part[0] >> _BITS), part & ((1 << _BITS) - 1)
+            pairs = np.concatenate(found)
+            pairs.sort()
+            pairs = pairs[np.append(np.ones(min(len(pairs), REPEATS[-1]), bool), pairs[REPEATS[-1]:] != pairs[:-REPEATS[-1]])]
+        features = pairs[:0]
+        if len(pairs):
+            starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+            times = np.diff(np.append(starts, len(pairs)))
+            features = np.concatenate([pairs[starts[times >= r]] * len(REPEATS) + k for k, r in enumerate(REPEATS)])
+            features = features[wanted[features % len(wanted)]]
+            features.sort()
+        who = features // len(wanted)
+        for part in np.split(features, np.flatnonzero(np.diff(who)) + 1) if len(features) else ():
+            yield int(part[0]) // len(wanted), part % len(wanted)
         row = end
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values.sort()
-    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
-
-
-def _grams(data: np.ndarray, n: int) -> np.ndarray:
-    if len(data) < n:
-        return np.zeros(0, np.int64)
-    code, h = _CODE[data], np.full(len(data) - n + 1, n, np.uint32)
-    for k in range(n):
-        h = (h ^ code[k:len(data) - n + 1 + k]) * np.uint32(0x01000193)
-    return ((h ^ (h >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - _BITS)).astype(np.int64)
+def _grams(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(n, the bucket of the n-gram at each byte) for all sizes; each goes on from the one before."""
+    code, h = _CODE[data], np.full(len(data), 0x811C9DC5, np.uint32)
+    for n in range(1, min(max(GRAMS), len(data)) + 1):
+        h = (h[:len(data) - n + 1] ^ code[n - 1:]) * np.uint32(0x01000193)
+        if n in GRAMS:
+            yield n, ((h ^ (h >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - _BITS)).astype(np.int64)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    weights: np.ndarray  # a weight for every n-gram bucket, 0 where it tells nothing
+    weights: np.ndarray  # a weight for every feature, 0 where it tells nothing
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         total = np.full(len(texts), self.bias)
-        seen: dict[int, np.ndarray] = {}
         for row, grams in gram_rows(texts, self.weights != 0):
-            if row in seen:  # a later part of a long text: count what is new
-                grams = np.setdiff1d(grams, seen[row], assume_unique=True)
-                seen[row] = np.union1d(seen[row], grams)
-            else:
-                seen = {row: grams}
             total[row] += self.weights[grams].sum()
         return 1 / (1 + np.exp(-np.clip(total, -40, 40)))
 
@@ -85,14 +85,14 @@ class ToxicityModel:
 def fit_toxicity(rows: DataFrame, features: int = 10_000, tasks: int = 8) -> ToxicityModel:
     """Fit on (text, label) rows; pass a bounded number of them.
 
-    Spark tasks count in how many texts of each class an n-gram occurs. The ratio of the
-    smoothed, normalised counts gives each n-gram its log-count ratio, and the
-    ``features`` n-grams that separate the classes best are kept. A logistic regression
-    then learns weights for "occurs times ratio". Without rows of both classes every text
+    Spark tasks count how many texts of each class have a feature (an n-gram that occurs
+    once, or repeatedly). The ratio of the smoothed, normalised counts gives each feature
+    its log-count ratio, and the ``features`` that separate the classes best are kept. A
+    logistic regression then learns weights for "has it times ratio". Without rows of both classes every text
     scores the share of label 1 (0 without rows).
     """
     rows = rows.repartition(tasks, F.xxhash64("text")).persist()
-    size = 1 << _BITS
+    size = len(REPEATS) << _BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, texts, every = np.zeros((2, size), np.float32), [0, 0], np.ones(size, bool)
@@ -122,11 +122,10 @@ def fit_toxicity(rows: DataFrame, features: int = 10_000, tasks: int = 8) -> Tox
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[set] = [set() for _ in range(batch.num_rows)]
+            found = [b""] * batch.num_rows
             for row, grams in gram_rows(batch.column("text"), wanted):
-                found[row].update(grams.tolist())
-            yield pa.RecordBatch.from_pydict({"label": batch.column("label"), "grams": pa.array(
-                [np.array(sorted(f), np.int32).tobytes() for f in found], pa.binary())})
+                found[row] = grams.astype(np.int32).tobytes()
+            yield pa.RecordBatch.from_pydict({"label": batch.column("label"), "grams": pa.array(found, pa.binary())})
 
     sample = [(r.label, np.frombuffer(r.grams, np.int32))
               for r in rows.mapInArrow(select, "label int, grams binary").toLocalIterator()]
@@ -135,18 +134,22 @@ def fit_toxicity(rows: DataFrame, features: int = 10_000, tasks: int = 8) -> Tox
     return ToxicityModel(weights, bias)
 
 
-def _logistic(grams: list[np.ndarray], y: np.ndarray, ratio: np.ndarray, steps: int = 80,
+def _logistic(grams: list[np.ndarray], y: np.ndarray, ratio: np.ndarray, steps: int = 400,
               penalty: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights (ratio folded in) of a logistic regression on "occurs times ratio", by Adam."""
+    """Weights (ratio folded in) of a logistic regression on "has it times ratio", by Adam.
+
+    Both classes weigh the same in all, so that the rarer one isn't given up for the other.
+    """
     used, column = np.unique(np.concatenate(grams), return_inverse=True)
     row = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
     scale = ratio[used]
     value = scale[column]
     w = np.zeros(len(used) + 1)
     m, v = np.zeros_like(w), np.zeros_like(w)
+    weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
     for t in range(1, steps + 1):
         z = np.bincount(row, w[column] * value, len(y)) + w[-1]
-        miss = (1 / (1 + np.exp(-np.clip(z, -40, 40))) - y) / len(y)
+        miss = (1 / (1 + np.exp(-np.clip(z, -40, 40))) - y) * weight
         slope = np.append(np.bincount(column, miss[row] * value, len(used)) + penalty * w[:-1], miss.sum())
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope ** 2
         w -= 0.05 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-9)
@@ -156,13 +159,13 @@ def _logistic(grams: list[np.ndarray], y: np.ndarray, ratio: np.ndarray, steps:
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
-    """The probability (0 to 1) that a text is toxic; null and empty texts score the bias."""
+    """How probable (0 to 1) it is that a text is toxic, were half of all texts so; null and empty texts score the bias."""
     at = np.flatnonzero(model.weights)
     found, bias = model.weights[at], model.bias  # ships only what counts
 
     @arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        weights = np.zeros(1 << _BITS)
+        weights = np.zeros(len(REPEATS) << _BITS)
         weights[at] = found
         own = ToxicityModel(weights, bias)
         for batch in batches:

@@ -263,3 +263,19 @@ def test_classifiers_tell_held_out_texts_apart(spark, module, column, folds, hel
     assert 0 <= known[-1] == known[-2] <= 1
     none = module.fit_on_labels(docs, labels.limit(0))
     assert 0 <= docs.select(score(F.col("text"), none)).first()[0] <= 1
+
+
+def test_toxicity_counts_repeated_words(spark, monkeypatch):
+    def text(i: int) -> str:  # a made-up insult, once in harmless texts and three times in toxic ones
+        words = sentence(i, 60).split()
+        for k in range(3 if i % 4 == 0 else 1):
+            words.insert(15 * k + 10, "grumblefink")
+        return " ".join(words)
+
+    rows = spark.createDataFrame([(text(i), int(i % 4 == 0)) for i in range(400)], "text string, label int")
+    model = toxicity.fit_toxicity(rows)
+    new = pa.array([text(i) for i in range(400, 500)])
+    scores = model.scores(new)
+    assert scores[::4].min() > max(scores[k::4].max() for k in (1, 2, 3))
+    monkeypatch.setattr(toxicity, "_SLICE_BYTES", 100)  # now each text is read in several slices
+    assert np.allclose(model.scores(new), scores)
