@@ -54,28 +54,29 @@ def region_keys(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def sketch(text: Column) -> Column:
+def sketch(text: Column, doc_id: Column) -> Column:
     """Struct of a text's shingle set: n, set_id (equal sets, equal ids), point, regions.
 
-    Of equal sets that one task meets, only the first gets regions: copies need no search.
+    Of equal sets that one task meets, only the first with an id gets regions: copies need
+    no search, and rows without an id have no links.
     """
     @arrow_udf("struct<n:bigint,set_id:bigint,point:binary,regions:array<bigint>>")
-    def make(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def make(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch, named in batches:
             rows = []
             for i in range(0, len(batch), _STEP):
-                for s in shingle_sets(batch.slice(i, _STEP)):
+                for s, has_id in zip(shingle_sets(batch.slice(i, _STEP)), named.slice(i, _STEP).to_pylist(), strict=True):
                     set_id = int(mix(np.sum(mix(s), keepdims=True) + _U(len(s))).view(np.int64)[0])
-                    known = set_id in seen or not len(s)
-                    if len(seen) < 1_000_000:
+                    known = set_id in seen or not len(s) or not has_id
+                    if has_id and len(seen) < 1_000_000:
                         seen.add(set_id)
                     point = np.bincount((s & _U(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
                     rows.append((len(s), set_id, None if known else point.astype("<u4").tobytes(),
                                  None if known else region_keys(s).view(np.int64)))
             yield pa.array([dict(zip(("n", "set_id", "point", "regions"), r, strict=True)) for r in rows], _SKETCH)
 
-    return make(text)
+    return make(text, doc_id.isNotNull())
 
 
 class CountTree:
@@ -240,7 +241,7 @@ def link_texts(docs: DataFrame) -> DataFrame:
     a few comparisons a text, not one a pair.
     """
     checkpoint_dir(docs.sparkSession)
-    made = docs.select("doc_id", sketch(F.col("text")).alias("s")).select("doc_id", "s.*").checkpoint()
+    made = docs.select("doc_id", sketch(F.col("text"), F.col("doc_id")).alias("s")).select("doc_id", "s.*").checkpoint()
     nodes = made.where("n > 0 AND doc_id IS NOT NULL")
     region = Window.partitionBy("region")
     shared = nodes.where("regions IS NOT NULL").select("set_id", F.explode("regions").alias("region")) \

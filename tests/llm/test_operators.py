@@ -76,6 +76,13 @@ def test_text_links_match_brute_force(docs, texts, empty):
     assert root[4] == 0 and jaccard_join.link_texts(empty).count() == 0
 
 
+def test_a_copy_without_id_hides_no_links(spark):
+    base = sentence(1, 120)
+    rows = [(None, base), (7, base), (3, base + " changed")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.component_id for r in jaccard_join.link_texts(docs).collect()} == {None: None, 7: 3, 3: 3}
+
+
 def test_similar_sets_share_a_region():
     rng = np.random.default_rng(5)
     for n in (1, 2, 4, 5, 7, 9, 31, 32, 33, 100, 127, 500, 1023):
