@@ -143,14 +143,17 @@ def _logistic(grams: list[np.ndarray], y: np.ndarray, ratio: np.ndarray, steps:
     used, column = np.unique(np.concatenate(grams), return_inverse=True)
     row = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
     scale = ratio[used]
-    value = scale[column]
+    texts, starts = np.unique(row, return_index=True)  # those with features
+    by_column = np.argsort(column, kind="stable")
+    owner, tops = row[by_column], np.searchsorted(column[by_column], np.arange(len(used)))
     w = np.zeros(len(used) + 1)
     m, v = np.zeros_like(w), np.zeros_like(w)
     weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
     for t in range(1, steps + 1):
-        z = np.bincount(row, w[column] * value, len(y)) + w[-1]
+        z = np.full(len(y), w[-1])
+        z[texts] += np.add.reduceat((w[:-1] * scale)[column], starts)
         miss = (1 / (1 + np.exp(-np.clip(z, -40, 40))) - y) * weight
-        slope = np.append(np.bincount(column, miss[row] * value, len(used)) + penalty * w[:-1], miss.sum())
+        slope = np.append(scale * np.add.reduceat(miss[owner], tops) + penalty * w[:-1], miss.sum())
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope ** 2
         w -= 0.05 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-9)
     weights = np.zeros(len(ratio))
