@@ -14,7 +14,6 @@ import sentencepiece
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
-_LONGEST = 16  # bytes; longer pieces are left out
 
 
 def load_pieces(model_file: str) -> dict[bytes, float]:
@@ -31,7 +30,7 @@ def load_pieces(model_file: str) -> dict[bytes, float]:
         piece = model.id_to_piece(i)
         raw = bytes([int(piece[3:5], 16)]) if re.fullmatch(r"<0x[0-9A-F]{2}>", piece) else \
             piece.replace("\N{LOWER ONE EIGHTH BLOCK}", " ").encode()
-        if len(raw) <= _LONGEST and b" " not in raw[1:]:
+        if b" " not in raw[1:]:
             scores[raw] = max(scores.get(raw, -np.inf), model.get_score(i))
     low = min(scores.values())
     for b in range(256):

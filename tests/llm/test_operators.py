@@ -206,6 +206,11 @@ def test_token_counts_match_a_plain_search(spark, docs, texts, empty):
     assert Counter(tuple(r) for r in docs.select("doc_id", token_counts.count_tokens(F.col("text"), pieces)).collect()) == want
 
 
+def test_long_pieces_count_as_one_token():
+    counter = token_counts.PrefixCounter(load_pieces(f"{TOKENIZERS}/piece_bpe_32k.model"))
+    assert list(counter.count(["населения"])) == [1]  # 19 bytes with its space
+
+
 def test_lattice_sums_all_segmentations():
     pieces = {b"a": 0.2, b"b": 0.3, b"ab": 0.1, b"ba": 0.05, b"aba": 0.02}
     lattice, used = Lattice.of(list(pieces)), np.zeros(5)
