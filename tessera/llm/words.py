@@ -18,13 +18,23 @@ _SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
+# A-Z become a-z; every ASCII byte that is neither letter nor digit becomes a space.
+_TERMS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 0x80 or 48 <= b <= 57 or 97 <= b <= 122 else 32
+               for b in range(256))
+
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15 | 5)
 _rng = np.random.default_rng(20240229)
-_BYTE_CODE = (_rng.integers(1, 1 << 63, 256, dtype=np.uint64) * _U(2) + _U(1))[_LOWER]
+_EXACT_CODE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * _U(2) + _U(1)
+_BYTE_CODE = _EXACT_CODE[_LOWER]
 _PLACE_CODE = _rng.integers(1, 1 << 63, 64, dtype=np.uint64) * _U(2) + _U(1)
 
 
+def terms(text: str | None) -> list[bytes]:
+    """Runs of ASCII letters and digits and of all other non-ASCII characters, A-Z lower-cased."""
+    return (text or "").encode("utf-8", "replace").translate(_TERMS).split()
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
@@ -56,14 +66,14 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (A-Z lower-cased, split at ASCII white space) and where
-    each text's words start; the last entry is the total."""
-    hashes, starts, _, offsets = word_places(texts)
+def word_hashes(texts: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words (A-Z lower-cased unless told otherwise, split at ASCII white
+    space) and where each text's words start; the last entry is the total."""
+    hashes, starts, _, offsets = word_places(texts, fold_case)
     return hashes, np.searchsorted(starts, offsets)
 
 
-def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_places(texts: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, first bytes and ends of all words in :func:`text_buffer`, and its offsets."""
     data, offsets = text_buffer(texts)
     hashes, starts, ends = [], [], []
@@ -76,7 +86,7 @@ def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
             cut = max(lo + gaps[-1] + 1 if len(gaps) else lo, edge)
             hi = cut if cut > lo else _next_cut(data, offsets, hi)
         cuts = offsets[np.searchsorted(offsets, lo, "right"):np.searchsorted(offsets, hi)]
-        h, s, e = _window_hashes(data[lo:hi], cuts - lo)
+        h, s, e = _window_hashes(data[lo:hi], cuts - lo, _BYTE_CODE if fold_case else _EXACT_CODE)
         hashes.append(h)
         starts.append(s + lo)
         ends.append(e + lo)
@@ -93,7 +103,8 @@ def _next_cut(data: np.ndarray, offsets: np.ndarray, at: int) -> int:
     return at + int(gaps[0]) if len(gaps) else end
 
 
-def _window_hashes(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _window_hashes(data: np.ndarray, cuts: np.ndarray,
+                   code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = ~_SPACES[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -105,10 +116,18 @@ def _window_hashes(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.n
     up, down = (_UP, _DOWN) if len(data) < len(_UP) else (
         _powers(int(_BASE), len(data)), _powers(pow(int(_BASE), -1, 1 << 64), len(data)))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * up[:len(data)], out=total[1:])
+    np.cumsum(code[data] * up[:len(data)], out=total[1:])
     return mix((total[end + 1] - total[start]) * down[start]), start, end + 1
 
 
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every run of ``size`` consecutive words, given the words' hashes."""
+    runs = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    for k in range(size if len(runs) else 0):
+        runs += words[k:k + len(runs)] * (_PLACE_CODE[k % 64] + _U(k // 64 * 2))
+    return mix(runs)
+
+
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """Per text: its distinct shingles of ``size`` words as sorted hashes.
 
