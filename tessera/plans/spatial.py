@@ -11,13 +11,11 @@ and its units are joined back afterwards. Nearest neighbours are searched in
 rounds of doubling cell size; each round settles every point whose nearest
 candidate lies within the round's radius.
 
-Geometry runs as Spark higher-order functions (see ``tessera.operators.geometry``);
-the per-sheet least-squares fit is built from grouped moment sums.
+Geometry runs as Spark higher-order functions (see ``tessera.operators.geometry``).
 """
 
 from __future__ import annotations
 
-import json
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera import catalog
 from tessera.operators import geometry as G
+from tessera.plans.registration import AFFINE, fit_control_points_of
 from tessera.session import checkpoint_dir, work_dir
 from tessera.sources.tables import write_table
 
@@ -317,93 +316,6 @@ def morans_i(spark: SparkSession, root: str, radius: float = 100.0) -> DataFrame
                       value.alias("morans_i"))
 
 
-AFFINE = ("a0", "a1", "a2", "b0", "b1", "b2")
-
-
-def _affine_fit(points: DataFrame) -> DataFrame:
-    """Least-squares affine fit per sheet from moment sums of the used points."""
-    u = F.col("used")
-
-    def s(expr):
-        return F.sum(F.when(u, expr))
-
-    x, y, gx, gy = F.col("map_x"), F.col("map_y"), F.col("ground_x"), F.col("ground_y")
-    m = points.groupBy("sheet").agg(
-        F.count_if(u).alias("n"), s(x).alias("sx"), s(y).alias("sy"), s(gx).alias("sgx"),
-        s(gy).alias("sgy"), s(x * x).alias("sxx"), s(y * y).alias("syy"), s(x * y).alias("sxy"),
-        s(x * gx).alias("sxgx"), s(y * gx).alias("sygx"), s(x * gy).alias("sxgy"),
-        s(y * gy).alias("sygy"))
-    n = F.col("n")
-    mx, my = F.col("sx") / n, F.col("sy") / n
-    mgx, mgy = F.col("sgx") / n, F.col("sgy") / n
-    cxx = F.col("sxx") - n * mx * mx
-    cyy = F.col("syy") - n * my * my
-    cxy = F.col("sxy") - n * mx * my
-    cxgx = F.col("sxgx") - n * mx * mgx
-    cygx = F.col("sygx") - n * my * mgx
-    cxgy = F.col("sxgy") - n * mx * mgy
-    cygy = F.col("sygy") - n * my * mgy
-    det = cxx * cyy - cxy * cxy
-    ok = (n >= 3) & (cxx > 0) & (cyy > 0) & (det > F.lit(1e-9) * cxx * cyy)
-    a1 = (cyy * cxgx - cxy * cygx) / det
-    a2 = (cxx * cygx - cxy * cxgx) / det
-    b1 = (cyy * cxgy - cxy * cygy) / det
-    b2 = (cxx * cygy - cxy * cxgy) / det
-    coef = {"a0": mgx - a1 * mx - a2 * my, "a1": a1, "a2": a2,
-            "b0": mgy - b1 * mx - b2 * my, "b1": b1, "b2": b2}
-    return m.select("sheet", *[F.when(ok, v).alias(k) for k, v in coef.items()])
-
-
-def _residuals(points: DataFrame, fit: DataFrame) -> DataFrame:
-    pts = points.drop(*[c for c in (*AFFINE, "res", "rmse") if c in points.columns])
-    joined = pts.join(fit, "sheet", "left")
-    fx = F.col("a0") + F.col("a1") * F.col("map_x") + F.col("a2") * F.col("map_y")
-    fy = F.col("b0") + F.col("b1") * F.col("map_x") + F.col("b2") * F.col("map_y")
-    res = F.sqrt((fx - F.col("ground_x")) ** 2 + (fy - F.col("ground_y")) ** 2)
-    with_res = joined.withColumn("res", res)
-    rmse = with_res.groupBy("sheet").agg(
-        F.sqrt(F.avg(F.when(F.col("used"), F.col("res") * F.col("res")))).alias("rmse"))
-    return with_res.join(rmse, "sheet", "left")
-
-
-def fit_control_points_of(points: DataFrame, max_fits: int = 10, k: float = 3.0) -> DataFrame:
-    """Per sheet: affine fit with iterative rejection of points beyond k * rmse.
-
-    Every fit is an aggregation of moment sums per sheet, so a sheet with a
-    third of all points still reduces map-side. Refitting a stable point set
-    gives the same fit, so running all ``max_fits`` fits equals stopping at the
-    first fit that drops nothing.
-    """
-    checkpoint_dir(points.sparkSession)
-    usable = points.where(F.col("map_x").isNotNull() & F.col("map_y").isNotNull() &
-                          F.col("ground_x").isNotNull() & F.col("ground_y").isNotNull()) \
-        .select("point_id", "sheet", "map_x", "map_y", "ground_x", "ground_y") \
-        .withColumn("used", F.lit(True))
-    state = usable
-    for i in range(max_fits - 1):
-        state = _residuals(state, _affine_fit(state))
-        drop = F.col("used") & F.col("res").isNotNull() & (F.col("res") > k * F.col("rmse"))
-        state = state.withColumn("used", F.col("used") & ~F.coalesce(drop, F.lit(False)))
-        state = state.select("point_id", "sheet", "map_x", "map_y", "ground_x", "ground_y",
-                             "used")
-        if i % 3 == 2:
-            state = state.checkpoint()
-    fit = _affine_fit(state)
-    final = _residuals(state, fit)
-    summary = final.groupBy("sheet").agg(F.count_if("used").alias("used"),
-                                         F.count_if(~F.col("used")).alias("outliers"),
-                                         F.first("rmse", ignorenulls=True).alias("rmse"))
-    out = summary.join(fit, "sheet", "left")
-    ok = F.col("a0").isNotNull()
-    return out.select("sheet", "used", "outliers", F.when(ok, F.col("rmse")).alias("rmse"),
-                      *AFFINE)
-
-
-def fit_control_points(spark: SparkSession, root: str) -> DataFrame:
-    """Affine map-to-ground fit per map sheet with outlier rejection."""
-    return fit_control_points_of(catalog.read_table(spark, root, "control_points"))
-
-
 # Transverse Mercator on the WGS 84 ellipsoid (UTM): semi-major axis, flattening,
 # scale factor on the central meridian, false easting and false northing (north).
 WGS84_A = 6378137.0
@@ -513,24 +425,28 @@ def apply_shift_grid(points: DataFrame, grid: DataFrame, spacing: float,
         .withColumn("shift_y", shift_y).drop("__sx", "__sy", "__sw")
 
 
-def transform_coordinates(spark: SparkSession, root: str, zone: int = 16,
-                          origin_easting: float = 500000.0, origin_northing: float = 1700000.0,
-                          spacing: float = 500.0) -> DataFrame:
-    """Every polygon vertex corrected by the control-point shift grid, then placed in
-    UTM (local grid origin at the given UTM position) and reprojected to WGS 84."""
-    polys = _polygons(spark, root)
+def place_vertices(polys: DataFrame, control: DataFrame, zone: int, origin_easting: float,
+                   origin_northing: float, spacing: float = 500.0) -> DataFrame:
+    """Every polygon vertex in UTM and WGS 84, corrected by the control points' shift grid.
+
+    ``origin_easting`` and ``origin_northing`` say where the local grid starts in the UTM ``zone``.
+    """
     vertices = polys.select("poly_id", F.posexplode("ring").alias("pos", "p")) \
-        .select("poly_id", "pos", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
-    grid = shift_grid_from_control_points(catalog.read_table(spark, root, "control_points"),
-                                          spacing)
-    shifted = apply_shift_grid(vertices, grid, spacing)
-    e = F.col("x") + F.col("shift_x") + origin_easting
-    n = F.col("y") + F.col("shift_y") + origin_northing
+        .select("poly_id", "pos", F.col("p.x").alias("x"), F.col("p.y").alias("y")) \
+        .withColumns({"e": F.col("x") + origin_easting, "n": F.col("y") + origin_northing})
+    shifted = apply_shift_grid(vertices, shift_grid_from_control_points(control, spacing), spacing, x="e", y="n")
+    e, n = F.col("e") + F.col("shift_x"), F.col("n") + F.col("shift_y")
     lon, lat = utm_to_wgs84(e, n, zone)
     return shifted.select("poly_id", "pos", "x", "y", "shift_x", "shift_y", e.alias("easting"),
                           n.alias("northing"), lon.alias("lon"), lat.alias("lat"))
 
 
+def transform_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """The mapped features' vertices on the ground, in UTM zone 14 north, and in WGS 84."""
+    return place_vertices(_polygons(spark, root), catalog.read_table(spark, root, "control_points"), zone=14,
+                          origin_easting=500_000.0, origin_northing=2_171_000.0)
+
+
 # Field names of the linked attribute table, cut to ten characters.
 def short_field_names(names: list[str], width: int = 10) -> dict[str, str]:
     out, used = {}, set()
@@ -577,8 +493,3 @@ def export_features(spark: SparkSession, root: str, target: str | None = None) -
     crosswalk = spark.createDataFrame(list(names.items()), "field string, short_name string")
     crosswalk.write.mode("overwrite").option("header", "true").csv(f"{target}/field_crosswalk")
     return features
-
-
-def parse_feature(text: str) -> dict:
-    """Parse one exported feature (for readers of the GeoJSON output)."""
-    return json.loads(text)

@@ -190,29 +190,6 @@ def test_classify_by_overlap_brute_force(spark, small_root):
             assert g.top_class is None and g.top_area == 0.0
 
 
-def test_fit_control_points_matches_numpy(spark, root):
-    cp = pd.read_parquet(f"{root}/control_points.parquet").dropna(
-        subset=["map_x", "map_y", "ground_x", "ground_y"])
-    got = {r.sheet: r for r in S.fit_control_points(spark, root).collect()}
-    for sheet, g in cp.groupby("sheet"):
-        used = np.ones(len(g), bool)
-        A = np.c_[np.ones(len(g)), g.map_x, g.map_y]
-        gx, gy = g.ground_x.to_numpy(), g.ground_y.to_numpy()
-        for k in range(10):
-            ca = np.linalg.lstsq(A[used], gx[used], rcond=None)[0]
-            cb = np.linalg.lstsq(A[used], gy[used], rcond=None)[0]
-            res = np.hypot(A @ ca - gx, A @ cb - gy)
-            rmse = math.sqrt(np.mean(res[used] ** 2))
-            drop = used & (res > 3 * rmse)
-            if k == 9 or not drop.any():
-                break
-            used &= ~drop
-        r = got[sheet]
-        assert (r.used, r.outliers) == (int(used.sum()), int((~used).sum()))
-        assert r.rmse == pytest.approx(rmse, rel=1e-6)
-        assert [r.a0, r.a1, r.a2] == pytest.approx(list(ca), rel=1e-6, abs=1e-6)
-
-
 def test_layer_summary_and_density(spark, small_root):
     p, rings = _rings(small_root)
     rows = {r.layer: r for r in S.layer_summary(spark, small_root).collect()}
