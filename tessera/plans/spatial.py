@@ -3,9 +3,9 @@
 Survey units are points (easting, northing) on a local metric grid, or 50 m
 squares with that south-west corner; mapped features are polygon rings.
 
-Pairing work never compares everything with everything. Points and polygon
-bounding boxes are assigned to square grid cells and paired by an equi-join on
-the cell, then tested exactly (even-odd rule, box clipping). Identical point
+Pairing work never compares everything with everything. Points, squares and
+polygons meet by their bounding boxes in grid cells of several sizes, and are
+then tested exactly (even-odd rule, box clipping). Identical point
 locations are collapsed first, so a location holding many units is tested once
 and its units are joined back afterwards. Nearest neighbours are searched in
 rounds of doubling cell size; each round settles every point whose nearest
@@ -17,17 +17,18 @@ Geometry runs as Spark higher-order functions (see ``tessera.operators.geometry`
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera import catalog
 from tessera.operators import geometry as G
+from tessera.operators.cells import box, overlapping_boxes
 from tessera.plans.registration import AFFINE, fit_control_points_of
 from tessera.session import checkpoint_dir, work_dir
 from tessera.sources.tables import write_table
 
-CELL = 100.0          # grid cell (m) for pairing points with polygons
 UNIT_SIZE = 50.0      # survey unit square side (m)
 MISSING = -999        # coordinate sentinel
 
@@ -49,27 +50,30 @@ def _cell(v: Column, size: float) -> Column:
     return F.floor(v / F.lit(size)).cast("long")
 
 
-def polygon_cells(polys: DataFrame, size: float = CELL, ring: str = "ring") -> DataFrame:
-    """One row per polygon and grid cell its bounding box touches (cx, cy)."""
-    box = G.bbox(ring)
-    with_box = polys.select("*", *[v.alias(k) for k, v in box.items()])
-    return with_box \
-        .withColumn("cx", F.explode(F.sequence(_cell(F.col("min_x"), size),
-                                               _cell(F.col("max_x"), size)))) \
-        .withColumn("cy", F.explode(F.sequence(_cell(F.col("min_y"), size),
-                                               _cell(F.col("max_y"), size))))
+def _with_box(polys: DataFrame) -> DataFrame:
+    return polys.withColumn("poly_box", box(**G.bbox("ring")))
 
 
-def location_polygon_pairs(points: DataFrame, polys: DataFrame, size: float = CELL) -> DataFrame:
+def location_polygon_pairs(points: DataFrame, polys: DataFrame) -> DataFrame:
     """(x, y, poly_id, poly_class) for every distinct point location inside a polygon."""
-    locs = points.select("x", "y").distinct() \
-        .withColumn("cx", _cell(F.col("x"), size)).withColumn("cy", _cell(F.col("y"), size))
-    cells = polygon_cells(polys.select("poly_id", "poly_class", "ring"), size)
-    return locs.join(cells, ["cx", "cy"]) \
+    locs = points.select("x", "y").distinct().withColumn("at", box("x", "y", "x", "y"))
+    return overlapping_boxes(locs, _with_box(polys.select("poly_id", "poly_class", "ring")), "at", "poly_box") \
         .where(G.contains_point("ring", F.col("x"), F.col("y"))) \
         .select("x", "y", "poly_id", "poly_class")
 
 
+def square_overlaps(points: DataFrame, polys: DataFrame) -> DataFrame:
+    """(x0, y0, poly_id, poly_class, shared): the area that each distinct survey square shares with a polygon.
+
+    ``points`` holds south-west corners (x, y); rings must not cross themselves.
+    """
+    squares = points.select(F.col("x").alias("x0"), F.col("y").alias("y0")).distinct() \
+        .withColumn("square", box("x0", "y0", F.col("x0") + UNIT_SIZE, F.col("y0") + UNIT_SIZE))
+    met = overlapping_boxes(squares, _with_box(polys.select("poly_id", "poly_class", "ring")), "square", "poly_box")
+    clipped = G.with_box_clip(met, "ring", *(F.col(f"square.{c}") for c in ("min_x", "min_y", "max_x", "max_y")))
+    return clipped.select("x0", "y0", "poly_id", "poly_class", G.area("clipped").alias("shared"))
+
+
 def spatial_join(spark: SparkSession, root: str) -> DataFrame:
     """Each survey unit's point paired with every polygon containing it."""
     points = unit_points(spark, root)
@@ -126,30 +130,11 @@ def topology_audit(spark: SparkSession, root: str) -> DataFrame:
                       G.self_crossing("ring").alias("self_crossing"), "duplicate_of")
 
 
-def classify_by_overlap(spark: SparkSession, root: str, layer: str = "arch_features",
-                        size: float = CELL) -> DataFrame:
-    """Class of the feature covering most of each unit's 50 m square.
-
-    Square-polygon candidates meet in grid cells; a pair whose boxes share
-    several cells is kept only in the cell holding the lower-left corner of the
-    boxes' intersection, so each pair is clipped exactly once.
-    """
+def classify_by_overlap(spark: SparkSession, root: str, layer: str = "arch_features") -> DataFrame:
+    """Class of the feature covering most of each unit's 50 m square."""
     points = unit_points(spark, root)
-    squares = points.select(F.col("x").alias("x0"), F.col("y").alias("y0")).distinct() \
-        .withColumn("x1", F.col("x0") + UNIT_SIZE).withColumn("y1", F.col("y0") + UNIT_SIZE)
-    sq_cells = squares \
-        .withColumn("cx", F.explode(F.sequence(_cell(F.col("x0"), size), _cell(F.col("x1"), size)))) \
-        .withColumn("cy", F.explode(F.sequence(_cell(F.col("y0"), size), _cell(F.col("y1"), size))))
-    polys = _polygons(spark, root).where((F.col("layer") == layer) & ~G.self_crossing("ring")) \
-        .select("poly_id", "poly_class", "ring")
-    cand = sq_cells.join(polygon_cells(polys, size), ["cx", "cy"])
-    overlap_box = (F.col("x0") <= F.col("max_x")) & (F.col("min_x") <= F.col("x1")) & \
-        (F.col("y0") <= F.col("max_y")) & (F.col("min_y") <= F.col("y1"))
-    ref_cell = (_cell(F.greatest("x0", "min_x"), size) == F.col("cx")) & \
-        (_cell(F.greatest("y0", "min_y"), size) == F.col("cy"))
-    cand = cand.where(overlap_box & ref_cell)
-    clipped = G.with_box_clip(cand, "ring", F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1"))
-    overlaps = clipped.select("x0", "y0", "poly_class", G.area("clipped").alias("a"))
+    polys = _polygons(spark, root).where((F.col("layer") == layer) & ~G.self_crossing("ring"))
+    overlaps = square_overlaps(points, polys).withColumnRenamed("shared", "a")
     per_class = overlaps.groupBy("x0", "y0", "poly_class").agg(F.sum("a").alias("a"))
     per_loc = per_class.groupBy("x0", "y0").agg(
         F.sum("a").alias("total"),
@@ -163,6 +148,44 @@ def classify_by_overlap(spark: SparkSession, root: str, layer: str = "arch_featu
                       coverage.alias("coverage"))
 
 
+def zonal_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Lithic finds within each mapped polygon, a row for each polygon and count column.
+
+    A unit's finds spread evenly over its square, so a polygon gets the share it covers:
+    ``total`` sums value times covered share, ``mean`` weighs values by covered area. ``minimum``
+    and ``maximum`` are over the values of all units covered by more than 0.01 m². Missing counts
+    are left out; rings that cross themselves have no rows.
+
+    Units are summed by square before polygons are looked at, so many units on one square cost
+    no more than one.
+    """
+    lithics = catalog.read_table(spark, root, "lithic_counts")
+    measures = [c for c in lithics.columns if c != "ssn"]
+    known = lithics.groupBy("ssn").agg(*(F.sum(F.when(F.col(c) != -1, F.col(c))).alias(c) for c in measures))
+    points = unit_points(spark, root).join(known, "ssn")
+    by_square = points.groupBy("x", "y").agg(*(
+        F.struct(F.count(c).alias("n"), F.sum(c).alias("sum"), F.min(c).alias("low"), F.max(c).alias("high")).alias(c)
+        for c in measures))
+    polys = _polygons(spark, root).where(~G.self_crossing("ring"))
+    # a filter on the area would be pushed below the clipping steps and repeat them all
+    found = square_overlaps(by_square, polys).select("x0", "y0", "poly_id", "shared", (F.col("shared") > 0.01).alias("counts")) \
+        .join(by_square, (F.col("x0") == F.col("x")) & (F.col("y0") == F.col("y")))
+
+    def over(aggregate: Callable, value: Column) -> Column:
+        return aggregate(F.when(F.col("counts"), value))
+
+    figures = found.groupBy(F.col("poly_id").alias("covered")).agg(*(F.struct(
+        over(F.sum, F.col(f"{c}.n")).alias("units"), over(F.sum, F.col(f"{c}.sum") * F.col("shared")).alias("weighed"),
+        over(F.sum, F.when(F.col(f"{c}.n") > 0, F.col(f"{c}.n") * F.col("shared"))).alias("weight"),
+        over(F.min, F.col(f"{c}.low")).alias("minimum"), over(F.max, F.col(f"{c}.high")).alias("maximum")).alias(c) for c in measures))
+    m = F.col("m")
+    return polys.select("poly_id").join(figures, F.col("poly_id") == F.col("covered"), "left") \
+        .select("poly_id", F.explode(F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).alias("of")) for c in measures))).alias("m")) \
+        .select("poly_id", "m.measure", F.coalesce(m["of"]["units"], F.lit(0)).alias("units"),
+                (m["of"]["weighed"] / UNIT_SIZE ** 2).alias("total"), (m["of"]["weighed"] / m["of"]["weight"]).alias("mean"),
+                m["of"]["minimum"].alias("minimum"), m["of"]["maximum"].alias("maximum"))
+
+
 def spatial_density(spark: SparkSession, root: str) -> DataFrame:
     """Per polygon: units inside, units per hectare and the entropy of their sites."""
     points = unit_points(spark, root, extra=("site",))

@@ -225,3 +225,33 @@ def test_utm_round_trip(spark):
     for r in df.select("e", "n", back_e.alias("e2"), back_n.alias("n2"), lon.alias("lon")).collect():
         assert r.e2 == pytest.approx(r.e, abs=1e-3) and r.n2 == pytest.approx(r.n, abs=1e-3)
     assert df.select(lon.alias("lon")).first().lon == pytest.approx(-87.0)
+
+
+def test_zonal_statistics_brute_force(spark, small_root):
+    ssn, xs, ys, _ = _points(small_root)
+    p, rings = _rings(small_root)
+    crossing = {r.poly_id: r.self_crossing for r in S.topology_audit(spark, small_root).collect()}
+    lith = pd.read_parquet(f"{small_root}/lithic_counts.parquet").set_index("ssn")
+    values = lith.where(lith != -1).groupby(level=0).sum(min_count=1)
+    got = {(r.poly_id, r.measure): r for r in S.zonal_statistics(spark, small_root).collect()}
+    assert len(got) == len(values.columns) * sum(not c for c in crossing.values())
+    for pid, ring in zip(p.poly_id, rings):
+        if crossing[pid]:
+            continue
+        shares = {s: a for s, x, y in zip(ssn, xs, ys) if (a := _clip(ring, x, y, x + 50, y + 50)) > 0.01}
+        for measure in values.columns:
+            v = values[measure].dropna()
+            v = v[v.index.isin(list(shares))]
+            a = np.array([shares[s] for s in v.index])
+            r = got[pid, measure]
+            assert r.units == len(v)
+            want = (None,) * 4 if not len(v) else (pytest.approx((v * a).sum() / 2500), pytest.approx((v * a).sum() / a.sum()), v.min(), v.max())
+            assert (r.total, r.mean, r.minimum, r.maximum) == want
+
+
+def test_a_far_vertex_does_not_stall_the_join(spark):
+    points = spark.range(20_000).selectExpr("id AS ssn", "id % 200 * 10D AS x", "id div 200 * 10D AS y")
+    rings = [(1, "wall", [(-1e9, 5.0), (95.0, 5.0), (95.0, 25.0)]), (2, "pit", [(0.0, 0.0), (15.0, 0.0), (15.0, 15.0), (0.0, 15.0)])]
+    polys = spark.createDataFrame(rings, "poly_id long, poly_class string, ring array<struct<x:double,y:double>>")
+    found = S.location_polygon_pairs(points, polys).groupBy("poly_id").count().collect()
+    assert {r.poly_id: r["count"] for r in found} == {1: 20, 2: 4}
