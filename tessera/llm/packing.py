@@ -11,14 +11,14 @@ from __future__ import annotations
 import os
 import re
 import struct
+import zlib
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -27,7 +27,9 @@ from tessera.llm.numbering import number_rows
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 GRANULE = 8  # lengths are counted in steps of so many tokens
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 400_000
+_TEXTS_HELD = 256
+_BUNDLES = 8  # bundles of short pieces in a sequence
 
 # Words of printable ASCII (but no apostrophe) and Western letters are cut into letters, single
 # digits and other signs here, which is much faster than the tokenizer's own rules and the same.
@@ -35,10 +37,6 @@ _LETTERS = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _PLAIN = re.compile(f"[!-&(-~{_LETTERS}{_LETTERS[1:-1].upper()}]+")
 _PARTS = re.compile(f"[a-z{_LETTERS}]+|[0-9]|[^a-z0-9{_LETTERS}]+")
 
-_PIECES = "array<struct<start:bigint,ids:binary>>"
-_PIECES_ARROW = pa.list_(pa.struct([("start", pa.int64()), ("ids", pa.binary())]))
-
-
 class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit bytes, for tokenizers that never
     join text across white space: each distinct word is encoded once and remembered."""
@@ -74,31 +72,39 @@ class WordTokenizer:
         return ids
 
 
-_loaded: dict[str, WordTokenizer] = {}
-
+def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, size: int = SEQUENCE_TOKENS,
+                 with_ids: bool = True) -> DataFrame:
+    """Tokenize the texts of ``docs`` (doc_id, text) and cut them into pieces of at most ``size`` tokens.
 
-def token_pieces(text: Column, tokenizer_file: str, end_id: int = END_ID,
-                 size: int = SEQUENCE_TOKENS) -> Column:
-    """An array of the text's pieces of at most ``size`` tokens: (start, ids).
-
-    ``ids`` holds unsigned little-endian 32-bit token ids. The text is tokenized whole
-    and followed by ``end_id``, so a null or empty text is one piece of one token. The
-    file is read here and sent to the workers, which need no copy of it.
+    Columns: doc_id, start (the document's tokens before the piece), length, ids_crc32, doc_tokens
+    and, if asked for, ids (unsigned little-endian 32-bit token ids). A text is tokenized whole and
+    followed by ``end_id``, so a null or empty text is one piece of one token. The file is read
+    here and sent to the tasks, which need no copy of it. A task holds a few texts' tokens at a
+    time, and lets go of its tokenizer when it ends.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     end = np.array([end_id], "<u4").tobytes()
+    step = 4 * size
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *(["ids"] if with_ids else [])]
+    types = [docs.schema["doc_id"].dataType.simpleString(), *["long"] * 4, *(["binary"] if with_ids else [])]
 
-    @arrow_udf(_PIECES)
-    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if tokenizer_file not in _loaded:
-            _loaded[tokenizer_file] = WordTokenizer(definition)
-        encode = _loaded[tokenizer_file]
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = WordTokenizer(definition)
         for batch in batches:
-            yield pa.array([[{"start": i // 4, "ids": ids[i:i + 4 * size]} for i in range(0, len(ids), 4 * size)]
-                            for ids in (encode(x.as_py()) + end for x in batch)], _PIECES_ARROW)
+            for at in range(0, batch.num_rows, _TEXTS_HELD):
+                texts = batch.slice(at, _TEXTS_HELD)
+                owner, rows = [], []
+                for i, text in enumerate(texts["text"]):
+                    ids = encode(text.as_py()) + end
+                    for start in range(0, len(ids), step):
+                        piece = ids[start:start + step]
+                        owner.append(i)
+                        rows.append((start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece)[:len(names) - 1])
+                columns = [pa.array(c, pa.binary() if isinstance(c[0], bytes) else pa.int64()) for c in zip(*rows, strict=True)]
+                yield pa.RecordBatch.from_arrays([texts["doc_id"].take(pa.array(owner)), *columns], names=names)
 
-    return cut(text)
+    return docs.select("doc_id", "text").mapInArrow(cut, ", ".join(f"{n} {t}" for n, t in zip(names, types, strict=True)))
 
 
 def non_negative_least_squares(parts: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -195,32 +201,64 @@ def _fillings(lengths: np.ndarray, room: int, depth: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _slots(sizes: dict[int, int], size: int, granule: int) -> list[tuple[int, int, int, int, int, int]]:
+    """Where every piece goes: (bin, pieces in a bundle, from bundle, to bundle, first sequence, slot).
+
+    ``sizes`` counts pieces by bin; bin -n holds the short pieces of exactly n tokens, which are
+    bundled before they are packed, bin b the longer ones of b + 1 granules.
+    """
+    counts = np.zeros(-(-size // granule), np.int64)
+    waiting: dict[int, list[tuple[int, int, int, int]]] = {}  # (bin, pieces in a bundle, first bundle, bundles)
+
+    def add(place: int, name: int, each: int, first: int, bundles: int) -> None:
+        if bundles:
+            counts[place] += bundles
+            waiting.setdefault(place, []).append((name, each, first, bundles))
+
+    for name, n in sorted(sizes.items()):
+        if name >= 0:
+            add(name, name, 1, 0, n)
+        else:
+            each = size // _BUNDLES // -name
+            full, rest = divmod(n, each)
+            add(-(name * each // granule) - 1, name, each, 0, full)
+            add(-(name * rest // granule) - 1, name, each, full, min(rest, 1))
+    first, slots = 0, []
+    for bins, repeats in plan_sequences(counts):
+        for slot, place in enumerate(bins):
+            done = 0
+            while done < repeats:
+                name, each, start, bundles = waiting[place].pop()
+                take = min(bundles, repeats - done)
+                slots.append((name, each, start, start + take, first + done, slot))
+                done += take
+                if take < bundles:
+                    waiting[place].append((name, each, start + take, bundles - take))
+        first += repeats
+    return slots
+
+
 def pack(pieces: DataFrame, length: str, size: int = SEQUENCE_TOKENS, granule: int = GRANULE) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``size`` tokens.
 
     Pieces of a sequence lie side by side from offset 0 and hold at most ``size`` tokens
     together. Lengths are rounded up to the granule when combinations are counted, so a
-    full sequence is padded by less than a granule a piece. Pieces of equal length are
-    interchangeable: each gets a number within its length, and the plan says which
-    sequence that number goes to. An empty table stays empty. Pass narrow rows; input
-    columns of the same names are replaced.
+    full sequence is padded by less than a granule a piece; pieces up to a sixteenth of a
+    sequence are first bundled with others of their exact length, so that they waste no
+    more. Pieces of equal length are interchangeable: each gets a number within its length,
+    and the plan says which sequence that number goes to. An empty table stays empty. Pass
+    narrow rows; input columns of the same names are replaced.
     """
     spark = pieces.sparkSession
-    binned = pieces.withColumn("__bin", F.ceil(F.col(length) / granule).cast("int") - 1)
+    own = F.col(length)
+    binned = pieces.withColumn("__bin", F.when(own <= size // _BUNDLES // 2, -own).otherwise(F.ceil(own / granule) - 1).cast("int"))
     ranked = number_rows(binned, "__bin", "__rank").checkpoint()
-    counts = np.zeros(-(-size // granule), np.int64)
-    for b, n in ranked.groupBy("__bin").count().collect():  # a row for each length, at most size / granule
-        counts[b] = n
-    taken, first, slots = np.zeros(len(counts), np.int64), 0, []
-    for bins, repeats in plan_sequences(counts):
-        for slot, b in enumerate(bins):
-            slots.append((b, int(taken[b]), int(taken[b]) + repeats, first, slot))
-            taken[b] += repeats
-        first += repeats
-    plan = spark.createDataFrame(slots, "__b int, __from bigint, __to bigint, __first bigint, __slot int")
-    before = Window.partitionBy("sequence_id").orderBy("__slot").rowsBetween(Window.unboundedPreceding, -1)
-    return ranked.join(F.broadcast(plan), F.expr("__bin = __b AND __rank >= __from AND __rank < __to")) \
-        .withColumn("sequence_id", F.expr("__first + __rank - __from")) \
+    sizes = {b: n for b, n in ranked.groupBy("__bin").count().collect()}  # a row for each length, at most size / granule
+    plan = spark.createDataFrame(_slots(sizes, size, granule),
+                                 "__b int, __each int, __from bigint, __to bigint, __first bigint, __slot int")
+    before = Window.partitionBy("sequence_id").orderBy("__slot", "__rank").rowsBetween(Window.unboundedPreceding, -1)
+    return ranked.join(F.broadcast(plan), F.expr("__bin = __b AND __rank div __each >= __from AND __rank div __each < __to")) \
+        .withColumn("sequence_id", F.expr("__first + __rank div __each - __from")) \
         .withColumn("offset", F.coalesce(F.sum(length).over(before), F.lit(0)).cast("long")) \
         .select(*(c for c in pieces.columns if c not in ("sequence_id", "offset")), "sequence_id", "offset")
 
@@ -233,12 +271,7 @@ def pack_texts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     tokenizer is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = docs.select("doc_id", token_pieces(F.col("text"), path).alias("pieces")) \
-        .select("doc_id", F.element_at("pieces", -1).alias("last"), F.explode("pieces").alias("p")) \
-        .select("doc_id", "p.start", (F.length("p.ids") / 4).cast("long").alias("length"),
-                F.crc32("p.ids").alias("ids_crc32"),
-                (F.col("last.start") + F.length("last.ids") / 4).cast("long").alias("doc_tokens"))
-    return pack(pieces, "length")
+    return pack(token_pieces(docs, path, with_ids=False), "length")
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -122,6 +122,14 @@ def test_packing_keeps_every_token_once(docs, texts, empty):
     assert packing.pack_texts(empty).count() == 0
 
 
+def test_short_pieces_waste_little(spark):
+    rows = spark.range(1_000_000).selectExpr("id", "1L AS length").union(spark.range(3000).selectExpr("id", "1 + id % 130 AS length"))
+    packed = packing.pack(rows, "length").groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.expr("offset + length")).alias("end"))
+    sequences, tokens, longest, gaps = packed.agg(F.count("*"), F.sum("n"), F.max("end"), F.count_if(F.expr("n != end"))).first()
+    total = 1_000_000 + sum(1 + i % 130 for i in range(3000))
+    assert (tokens, gaps) == (total, 0) and longest <= 2048 and sequences <= total / 2048 * 1.02
+
+
 def test_sequence_plan_uses_each_piece_once_with_little_padding():
     counts = np.random.default_rng(2).integers(3000, 5000, 64) // np.arange(1, 65)  # mostly short pieces
     plan = packing.plan_sequences(counts)
