@@ -18,6 +18,7 @@ GRAMS = range(4, 11)  # bytes of lower-cased text; long enough for a common stem
 REPEATS = (1, 2, 3, 5)  # an n-gram has a feature for each: it occurs at least so often
 _BITS = 20
 _SLICE_BYTES = 1 << 18  # bytes turned to n-grams at a time
+_HELD = 1 << 20  # (text, feature) pairs summed at a time
 
 # Letters keep their place (A-Z lower-cased); all other ASCII bytes count as one separator.
 _CODE = np.array([b + 32 if 65 <= b <= 90 else b if b >= 0x80 or 97 <= b <= 122 else 32
@@ -106,7 +107,7 @@ def fit_toxicity(rows: DataFrame, features: int = 10_000, tasks: int = 8) -> Tox
             yield pa.RecordBatch.from_pydict({"label": pa.array([k], pa.int32()), "texts": pa.array([texts[k]], pa.int64()),
                                               "at": [at.tobytes()], "n": [seen[k][at].astype(np.int32).tobytes()]})
 
-    counts, texts = np.ones((2, size)), np.zeros(2)
+    counts, texts = np.ones((2, size), np.float32), np.zeros(2)
     for r in rows.mapInArrow(count, "label int, texts long, at binary, n binary").toLocalIterator():
         counts[r.label, np.frombuffer(r.at, np.int32)] += np.frombuffer(r.n, np.int32)
         texts[r.label] += r.texts
@@ -114,11 +115,16 @@ def fit_toxicity(rows: DataFrame, features: int = 10_000, tasks: int = 8) -> Tox
         rows.unpersist()
         share = texts[1] / max(texts.sum(), 1)
         return ToxicityModel(np.zeros(size), float(np.log((share + 1e-6) / (1 - share + 1e-6))))
-    ratio = np.log((counts[1] / (texts[1] + 2)) / (counts[0] / (texts[0] + 2)))
-    spread = np.abs(ratio) * np.sqrt(np.minimum(counts.sum(0) - 2, texts.min()))
-    best = np.argsort(-spread, kind="stable")[:features]
+    common = np.minimum(counts[0] + counts[1] - 2, texts.min().astype(np.float32))
+    ratio = np.log(counts[1] / np.float32(texts[1] + 2))
+    ratio -= np.log(counts[0] / np.float32(texts[0] + 2))
+    del counts
+    spread = np.abs(ratio) * np.sqrt(common)
+    del common
+    best = np.argpartition(-spread, features)[:features].astype(np.int32)
     wanted = np.zeros(size, bool)
     wanted[best[spread[best] > 0]] = True
+    del spread
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,33 +133,60 @@ def fit_toxicity(rows: DataFrame, features: int = 10_000, tasks: int = 8) -> Tox
                 found[row] = grams.astype(np.int32).tobytes()
             yield pa.RecordBatch.from_pydict({"label": batch.column("label"), "grams": pa.array(found, pa.binary())})
 
-    sample = [(r.label, np.frombuffer(r.grams, np.int32))
-              for r in rows.mapInArrow(select, "label int, grams binary").toLocalIterator()]
+    labels, grams = [], []
+    for r in rows.mapInArrow(select, "label int, grams binary").toLocalIterator():
+        labels.append(r.label)
+        grams.append(np.frombuffer(r.grams, np.int32))
     rows.unpersist()
-    weights, bias = _logistic([g for _, g in sample], np.array([y for y, _ in sample], float), ratio)
+    weights, bias = _logistic(grams, np.array(labels, float), ratio)
     return ToxicityModel(weights, bias)
 
 
+class _Sums:
+    """Sums of runs of looked-up values, a bounded number of values at a time."""
+
+    def __init__(self, at: np.ndarray, run: np.ndarray):
+        """``at`` says which value each entry stands for, ``run`` (rising) which sum it adds to."""
+        starts = np.flatnonzero(np.diff(run, prepend=-1))
+        after = np.searchsorted(starts, np.arange(0, len(run), _HELD))  # parts end where a run does
+        cuts = np.unique([*starts[after[after < len(starts)]], len(run)])
+        self._at, self.runs = at, run[starts]
+        self._parts = [(a, b, starts[np.searchsorted(starts, a):np.searchsorted(starts, b)] - a)
+                       for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.add.reduceat(values[self._at[a:b]], starts) for a, b, starts in self._parts])
+
+
 def _logistic(grams: list[np.ndarray], y: np.ndarray, ratio: np.ndarray, steps: int = 400,
               penalty: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights (ratio folded in) of a logistic regression on "has it times ratio", by Adam.
 
     Both classes weigh the same in all, so that the rarer one isn't given up for the other.
     """
-    used, column = np.unique(np.concatenate(grams), return_inverse=True)
-    row = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-    scale = ratio[used]
-    texts, starts = np.unique(row, return_index=True)  # those with features
-    by_column = np.argsort(column, kind="stable")
-    owner, tops = row[by_column], np.searchsorted(column[by_column], np.arange(len(used)))
+    row = np.repeat(np.arange(len(grams), dtype=np.int32), [len(g) for g in grams])
+    column = np.concatenate(grams)
+    grams.clear()  # the caller's list held as much again
+    there = np.zeros(len(ratio), bool)
+    there[column] = True
+    used = np.flatnonzero(there)
+    place = np.cumsum(there, dtype=np.int32) - 1
+    column = place[column]
+    del place, there
+    scale = ratio[used].astype(float)
+    by_text = _Sums(column, row)
+    order = np.argsort(column, kind="stable")
+    by_column = _Sums(row[order], column[order])
+    del order
     w = np.zeros(len(used) + 1)
     m, v = np.zeros_like(w), np.zeros_like(w)
     weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
     for t in range(1, steps + 1):
         z = np.full(len(y), w[-1])
-        z[texts] += np.add.reduceat((w[:-1] * scale)[column], starts)
+        if len(used):
+            z[by_text.runs] += by_text(w[:-1] * scale)
         miss = (1 / (1 + np.exp(-np.clip(z, -40, 40))) - y) * weight
-        slope = np.append(scale * np.add.reduceat(miss[owner], tops) + penalty * w[:-1], miss.sum())
+        slope = np.append(penalty * w[:-1] + (scale * by_column(miss) if len(used) else 0), miss.sum())
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope ** 2
         w -= 0.05 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-9)
     weights = np.zeros(len(ratio))
