@@ -12,6 +12,7 @@ files so Parquet statistics can skip row groups on the common filters.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from tessera.operators.joins import Decode, decode_codes, join_satellites
 from tessera.operators.pivot import indicator_pivot
 from tessera.operators.project import flag_or_default, null_if_sentinel, sentinel_to_null
 from tessera.session import work_dir
-from tessera.sources.tables import duplicate_keys, verify_written, write_table
+from tessera.sources.tables import duplicate_keys, replace_version, write_table
 
 
 @dataclass(frozen=True)
@@ -112,18 +113,20 @@ class WideBuild:
 
 def build_wide(spark: SparkSession, root: str, decoded: bool, target: str | None = None,
                spec: WideSpec = SURVEY_WIDE) -> WideBuild:
-    """Flatten, replace the target table whole, and verify it has rows."""
+    """Flatten into the next version of the target table, beside a report of repeated satellite keys.
+
+    Unless told otherwise, each source folder has one target, so a rerun replaces its table.
+    """
     names = [spec.spine, *[n for n, _ in spec.satellites], spec.bridge]
     tables = catalog.read_tables(spark, root, names)
     lookups = catalog.read_table(spark, root, "code_lookups") if decoded else None
-    wide = flatten(tables, spec, lookups)
     if target is None:
-        target = work_dir(spark, "wide_decoded" if decoded else "wide_numeric")
-    path = f"{target.rstrip('/')}/table"
-    write_table(wide, path, sort_by=spec.sort_by)
-    rows = verify_written(spark, path)
-    dups = duplicate_keys({n: tables[n] for n, _ in spec.satellites}, spec.key)
-    return WideBuild(path, rows, dups, spark.read.parquet(path))
+        source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+        target = work_dir(spark, f"{'wide_decoded' if decoded else 'wide_numeric'}/{source}", fresh=False)
+    path, rows = replace_version(flatten(tables, spec, lookups), f"{target}/table", sort_by=spec.sort_by)
+    repeated = duplicate_keys({n: tables[n] for n, _ in spec.satellites}, spec.key)
+    report = write_table(repeated, f"{target}/repeated_keys")
+    return WideBuild(path, rows, spark.read.parquet(report), spark.read.parquet(path))
 
 
 def build_wide_numeric(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from tessera.plans import flatten, layouts
+from tessera.sources import tables
 from tests.oracle import assert_same_rows, duckdb_over
 
 CASES = [
@@ -88,3 +91,24 @@ def test_layout_storage_brute_force(spark, small_root):
         r = got[name]
         assert (r.tables, r.columns, r.rows) == (1, len(wide.columns), wide.count())
         assert r.bytes > 0 and r.bytes_per_unit == pytest.approx(r.bytes / units)
+
+
+def test_a_rerun_replaces_the_wide_table_in_one_step(spark, small_root, tmp_path):
+    target = str(tmp_path / "wide")
+    first = flatten.build_wide(spark, small_root, decoded=False, target=target)
+    rows = first.table.count()
+    second = flatten.build_wide(spark, small_root, decoded=False, target=target)
+    assert first.path != second.path and first.table.count() == second.rows == rows  # the first is whole until the third
+    third = flatten.build_wide(spark, small_root, decoded=False, target=target)
+    assert third.path == first.path == tables.version_path(f"{target}/table", tables.current_version(spark, f"{target}/table"))
+    with pytest.raises(tables.VerificationError):
+        tables.replace_version(third.table.limit(0), f"{target}/table")
+    assert tables.current_version(spark, f"{target}/table") == 3
+
+
+def test_repeated_satellite_keys_are_reported(spark, small_root, tmp_path):
+    report = flatten.build_wide(spark, small_root, decoded=True, target=str(tmp_path / "wide")).duplicate_keys
+    con = duckdb_over(small_root)
+    want = Counter(con.execute(" UNION ALL ".join(
+        f"SELECT '{t}', ssn, count(*) FROM {t} GROUP BY ssn HAVING count(*) > 1" for t in ("unit_admin", "lithic_counts"))).fetchall())
+    assert Counter(map(tuple, report.collect())) == want and want
