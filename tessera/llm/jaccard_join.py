@@ -8,7 +8,7 @@ are first dealt into regions that every linked pair must share, and each region
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -112,21 +112,44 @@ class CountTree:
         return query, self.order[node]
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets have a similarity of 0.8 or more."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
-                both.sort()
-                keep.append(9 * np.count_nonzero(both[1:] == both[:-1]) >= 4 * len(both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
+def _joined(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with their ``shingles`` as set_a and set_b."""
     return pairs.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("set_b")), "b") \
         .join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("set_a")), "a") \
-        .select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+        .select("a", "b", "set_a", "set_b")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets have a similarity of 0.8 or more.
+
+    Two bytes of each shingle are compared first: a shared shingle shares them too, so this drops
+    no similar pair, and whole shingles travel only for the few pairs left.
+    """
+    @arrow_udf("binary")
+    def ends(shingles: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(x.as_buffer(), "<u2")[::4].tobytes() for x in shingles], pa.binary())
+
+    def may_match(x: np.ndarray, y: np.ndarray) -> bool:
+        there = np.zeros(1 << 16, bool)
+        there[y] = True
+        return 9 * np.count_nonzero(there[x]) >= 4 * (len(x) + len(y))
+
+    def match(x: np.ndarray, y: np.ndarray) -> bool:
+        both = np.concatenate([x, y])
+        both.sort()
+        return 9 * np.count_nonzero(both[1:] == both[:-1]) >= 4 * len(both)
+
+    def compare(kind: str, test: Callable[[np.ndarray, np.ndarray], bool]) -> Callable:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keep = [test(np.frombuffer(x.as_buffer(), kind), np.frombuffer(y.as_buffer(), kind))
+                        for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True)]
+                yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        return run
+
+    short = sets.select("set_id", ends("shingles").alias("shingles"))
+    likely = _joined(pairs, short).mapInArrow(compare("<u2", may_match), "a long, b long")
+    return _joined(likely, sets).mapInArrow(compare("<u8", match), "a long, b long")
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
