@@ -8,7 +8,7 @@ are first dealt into regions that every linked pair must share, and each region
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ _LEAF = 16  # children of a tree node
 _REGION = 2048  # sets compared by one tree
 _SIEVE_BITS = 1 << 24
 _STEP = 500  # texts shingled at a time
+_SHORT = 2  # bytes of a shingle compared first
 _U = np.uint64
 _SKETCH = pa.struct([("n", pa.int64()), ("set_id", pa.int64()), ("point", pa.binary()), ("regions", pa.list_(pa.int64()))])
 
@@ -54,6 +55,11 @@ def region_keys(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def set_number(shingles: np.ndarray) -> int:
+    """The set_id of a shingle set: equal sets have equal ids."""
+    return int(mix(np.sum(mix(shingles), keepdims=True) + _U(len(shingles))).view(np.int64)[0])
+
+
 def sketch(text: Column, doc_id: Column) -> Column:
     """Struct of a text's shingle set: n, set_id (equal sets, equal ids), point, regions.
 
@@ -67,12 +73,12 @@ def sketch(text: Column, doc_id: Column) -> Column:
             rows = []
             for i in range(0, len(batch), _STEP):
                 for s, has_id in zip(shingle_sets(batch.slice(i, _STEP)), named.slice(i, _STEP).to_pylist(), strict=True):
-                    set_id = int(mix(np.sum(mix(s), keepdims=True) + _U(len(s))).view(np.int64)[0])
+                    set_id = set_number(s)
                     known = set_id in seen or not len(s) or not has_id
                     if has_id and len(seen) < 1_000_000:
                         seen.add(set_id)
                     point = np.bincount((s & _U(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-                    rows.append((len(s), set_id, None if known else point.astype("<u4").tobytes(),
+                    rows.append((len(s), set_id, None if known else point.astype(np.uint8 if point.max() < 256 else "<u4").tobytes(),
                                  None if known else region_keys(s).view(np.int64)))
             yield pa.array([dict(zip(("n", "set_id", "point", "regions"), r, strict=True)) for r in rows], _SKETCH)
 
@@ -119,43 +125,40 @@ def _joined(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .select("a", "b", "set_a", "set_b")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets have a similarity of 0.8 or more.
-
-    Two bytes of each shingle are compared first: a shared shingle shares them too, so this drops
-    no similar pair, and whole shingles travel only for the few pairs left.
-    """
-    @arrow_udf("binary")
-    def ends(shingles: pa.Array) -> pa.Array:
-        return pa.array([np.frombuffer(x.as_buffer(), "<u2")[::4].tobytes() for x in shingles], pa.binary())
-
-    def may_match(x: np.ndarray, y: np.ndarray) -> bool:
-        there = np.zeros(1 << 16, bool)
-        there[y] = True
-        return 9 * np.count_nonzero(there[x]) >= 4 * (len(x) + len(y))
-
-    def match(x: np.ndarray, y: np.ndarray) -> bool:
-        both = np.concatenate([x, y])
-        both.sort()
+def _compared(pairs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
+    """The pairs (a, b) whose similarity may be 0.8 or more by ``width`` bytes of each shingle."""
+    def match(x: pa.Scalar, y: pa.Scalar) -> bool:
+        raw = np.frombuffer(x.as_py() + y.as_py(), np.uint8).reshape(-1, width)
+        both = np.zeros((len(raw), 8), np.uint8)
+        both[:, :width] = raw
+        both = np.sort(both.view("<u8").ravel())
         return 9 * np.count_nonzero(both[1:] == both[:-1]) >= 4 * len(both)
 
-    def compare(kind: str, test: Callable[[np.ndarray, np.ndarray], bool]) -> Callable:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keep = [test(np.frombuffer(x.as_buffer(), kind), np.frombuffer(y.as_buffer(), kind))
-                        for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True)]
-                yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-        return run
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [match(x, y) for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return _joined(pairs, sets).mapInArrow(run, "a long, b long")
+
+
+def _verified(pairs: DataFrame, short: DataFrame, docs: DataFrame, reps: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets have a similarity of 0.8 or more.
 
-    short = sets.select("set_id", ends("shingles").alias("shingles"))
-    likely = _joined(pairs, short).mapInArrow(compare("<u2", may_match), "a long, b long")
-    return _joined(likely, sets).mapInArrow(compare("<u8", match), "a long, b long")
+    A few bytes of each shingle are compared first (``short``): a shared shingle shares them too,
+    so this drops no similar pair. Whole shingles are made from the texts again for the pairs left.
+    """
+    likely = _compared(pairs, short, _SHORT).checkpoint()
+    ends = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    return _compared(likely, _sets_of(docs, reps.join(ends, "set_id", "left_semi"), 8), 8)
 
 
-def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, shingles) for the ``wanted`` (set_id, doc_id), read again from the texts.
+def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """(set_id, shingles) of at least the texts with a ``wanted`` doc_id, read again;
+    ``width`` bytes of each shingle.
 
-    A bitmap of fixed size lets most other texts pass unread; the join afterwards is exact.
+    A bitmap of fixed size lets most other texts pass unread. Sets are told apart by their
+    own shingles, so several texts may share a doc_id.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(_SIEVE_BITS))
     sieve = np.zeros(_SIEVE_BITS // 8, np.uint8)
@@ -163,18 +166,18 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             F.bitmap_construct_agg(place % 32768).alias("bits")).toLocalIterator():
         sieve[r.k * 4096:(r.k + 1) * 4096] = np.frombuffer(r.bits, np.uint8)
 
-    @arrow_udf("binary")
-    def shingle(places: pa.Array, texts: pa.Array) -> pa.Array:
-        at = places.to_numpy(zero_copy_only=False)
-        chosen = np.flatnonzero(sieve[at >> 3] >> (at & 7).astype(np.uint8) & 1)
-        out: list[bytes | None] = [None] * len(texts)
-        for i in range(0, len(chosen), _STEP):
-            for k, s in zip(chosen[i:i + _STEP], shingle_sets(texts.take(pa.array(chosen[i:i + _STEP]))), strict=True):
-                out[k] = s.tobytes()
-        return pa.array(out, pa.binary())
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("place").to_numpy()
+            chosen = np.flatnonzero(sieve[at >> 3] >> (at & 7).astype(np.uint8) & 1)
+            for i in range(0, len(chosen), _STEP):
+                sets = [s for s in shingle_sets(batch.column("text").take(pa.array(chosen[i:i + _STEP]))) if len(s)]
+                yield pa.RecordBatch.from_pydict({
+                    "set_id": pa.array([set_number(s) for s in sets], pa.int64()),
+                    "shingles": pa.array([s.view(np.uint8).reshape(-1, 8)[:, :width].tobytes() for s in sets], pa.binary())})
 
-    read = docs.where("doc_id IS NOT NULL").select("doc_id", shingle.asNondeterministic()(place, F.col("text")).alias("shingles"))
-    return read.where("shingles IS NOT NULL").join(wanted, "doc_id").select("set_id", "shingles").dropDuplicates(["set_id"])
+    return docs.where("doc_id IS NOT NULL").select(place.alias("place"), "text") \
+        .mapInArrow(shingle, "set_id long, shingles binary").dropDuplicates(["set_id"])
 
 
 def _nearest(points: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -214,7 +217,8 @@ def _candidates(shared: DataFrame, points: DataFrame, parts: DataFrame, nearest:
 
         def pairs(rows: pa.Table) -> pa.RecordBatch:
             ids, part, own = (rows.column(c).to_numpy() for c in ("set_id", "part", "own"))
-            points = np.frombuffer(b"".join(rows.column("point").to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
+            points = np.array([np.frombuffer(p, np.uint8 if len(p) == GROUPS else "<u4")
+                               for p in rows.column("point").to_pylist()], np.int64)
             first = own == rows.column("i")[0].as_py()
             second = own == rows.column("j")[0].as_py()
             a, b = np.flatnonzero(first), np.flatnonzero(second)
@@ -270,17 +274,17 @@ def link_texts(docs: DataFrame) -> DataFrame:
     shared = nodes.where("regions IS NOT NULL").select("set_id", F.explode("regions").alias("region")) \
         .withColumns({"hub": F.min("set_id").over(region), "last": F.max("set_id").over(region)}) \
         .where("hub < last").select("region", "set_id", "hub").distinct().checkpoint()
-    reps = nodes.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = _sets_of(docs, shared.select("set_id").distinct().join(reps, "set_id")).checkpoint()
+    reps = nodes.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    short = _sets_of(docs, reps.join(shared.select("set_id").distinct(), "set_id", "left_semi"), _SHORT).checkpoint()
 
     closest = shared.where("hub != set_id").groupBy("set_id", "hub").count().groupBy("set_id").agg(
         F.max_by("hub", "count").alias("a")).withColumnRenamed("set_id", "b")
-    links = _verified(closest, sets).checkpoint()
+    links = _verified(closest, short, docs, reps).checkpoint()
     points = nodes.where("point IS NOT NULL").join(shared.select("set_id").distinct(), "set_id", "left_semi") \
         .groupBy("set_id").agg(F.first("point").alias("point"))
     for nearest in (True, False):
         parts = connected_components(links, "a", "b")
-        links = links.union(_verified(_candidates(shared, points, parts, nearest), sets)).checkpoint()
+        links = links.union(_verified(_candidates(shared, points, parts, nearest), short, docs, reps)).checkpoint()
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
     named = reps.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -83,6 +83,12 @@ def test_a_copy_without_id_hides_no_links(spark):
     assert {r.doc_id: r.component_id for r in jaccard_join.link_texts(docs).collect()} == {None: None, 7: 3, 3: 3}
 
 
+def test_texts_that_share_an_id_keep_their_links(spark):
+    rows = [(i // 2 if i < 20 else i, sentence(i % 20, 60) + " changed" * (i // 20)) for i in range(40)]
+    found = jaccard_join.link_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == Counter((i, i % 20 // 2 if i > 19 else i) for i, _ in rows)
+
+
 def test_similar_sets_share_a_region():
     rng = np.random.default_rng(5)
     for n in (1, 2, 4, 5, 7, 9, 31, 32, 33, 100, 127, 500, 1023):
