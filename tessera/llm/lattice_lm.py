@@ -17,7 +17,7 @@ from tessera.llm.words import text_buffer, word_places
 from tessera.session import checkpoint_dir
 
 BLOCK_BYTES = 16 << 20  # text scored by one task
-_PRIORS = [(d, 8.0 ** k) for d in (0.1, 0.2, 0.3, 0.4, 0.6, 0.8) for k in (0, 3, 5, 6, 7, 8)]
+_DISCOUNTS = [k / 20 for k in range(1, 20)]
 
 
 def _block_words(table: pa.Table) -> pa.Table:
@@ -60,14 +60,15 @@ def learn_pieces(words: DataFrame, pieces: dict[bytes, float], rounds: int = 2)
 def score_texts(docs: DataFrame, train: Column, model_file: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score the whole texts of ``docs`` (doc_id, text); learn from the rows that ``train`` admits.
 
-    A word's probability is (n + d + m * s) / (N + d * (V + 1) + m): n of the N training
-    tokens (V distinct) are this word, and s is its spelling probability, the sum over all
-    segmentations into pieces. As in the base score, d stands for one word not seen before
-    (there d is a half and m nothing). Of a few values of d and m those are taken that best
-    predict each training word from all others. A text is its words and one end. Columns:
+    The lattice of a word has an edge for each piece and, if training texts hold the word, one
+    that spans it whole. The latter weighs n - d for n occurrences; what the discount d takes
+    from all known words goes to spelling, shared out by the sum over all segmentations into
+    pieces. A word ends where a piece begins with a space, so the spellings of all words sum
+    to one at most, and so do the probabilities of all texts (words, then one end). The
+    discount is the one that best predicts each training word from all others. Columns:
     doc_id, n_tokens (with the end), n_known (seen in training), train_tokens, base_score
-    and score, both log10. Null texts are empty. Without training texts only the spelling
-    tells words apart.
+    (word counts plus a half for each) and score, both log10. Null texts are empty. Without
+    training texts only the spelling tells words apart.
 
     Texts are dealt into blocks of bounded size. Each block's distinct words get their
     figures by one join, so neither the vocabulary nor a common word meets in one task.
@@ -94,16 +95,20 @@ def score_texts(docs: DataFrame, train: Column, model_file: str, block_bytes: in
 
     spelled = words.where("word IS NOT NULL").select("key", "n", "word") \
         .mapInArrow(spell, "key long, n long, spelled double").checkpoint()
-    def room(d: float, m: float) -> float:
-        return total + d * (kinds + 1) + m
+    known = max(kinds - (ends > 0), 0)
 
-    fits = spelled.where("n > 0").agg(*(F.sum(F.col("n") * F.ln(
-        (F.col("n") - 1 + d + m * F.exp("spelled")) / room(d, m))) for d, m in _PRIORS)).first()
-    d, m = _PRIORS[max(range(len(fits)), key=lambda k: -math.inf if fits[k] is None else fits[k])]
+    def weight(n: Column, d: float) -> Column:
+        return F.greatest(n - d, F.lit(0.0)) + (d * known + 0.5) * F.exp("spelled")
+
+    fits = spelled.where("n > 0").agg(*(F.sum(F.col("n") * F.ln(weight(F.col("n") - 1, d))) for d in _DISCOUNTS)).first()
+    d = _DISCOUNTS[max(range(len(fits)), key=lambda k: -math.inf if fits[k] is None else fits[k])]
+    room = total + 0.5 * (kinds + 1)
     figures = spelled.select("key", (F.col("n") > 0).cast("double").alias("known"),
-                             F.log10((F.col("n") + 0.5) / room(0.5, 0)).alias("base"),
-                             F.log10((F.col("n") + d + m * F.exp("spelled")) / room(d, m)).alias("score"))
-    end = (float(ends > 0), math.log10((ends + 0.5) / room(0.5, 0)), math.log10((ends + d) / room(d, m)))
+                             F.log10((F.col("n") + 0.5) / room).alias("base"),
+                             (F.when(F.col("n") > 0, F.log10(weight(F.col("n"), d)))
+                              .otherwise(math.log10(d * known + 0.5) + F.col("spelled") / math.log(10))
+                              - math.log10(total + 1)).alias("score"))
+    end = (float(ends > 0), math.log10((ends + 0.5) / room), math.log10((ends + 0.5) / (total + 1)))
 
     def score(docs: pa.Table, words: pa.Table) -> pa.Table:
         h, start, _, offsets = word_places(docs.column("text").combine_chunks())
@@ -117,8 +122,8 @@ def score_texts(docs: DataFrame, train: Column, model_file: str, block_bytes: in
             out[name] = np.array([value[a:b].sum() for a, b in zip(at[:-1], at[1:], strict=True)], float) + last
         return pa.table(out)
 
-    known = found.where("word IS NOT NULL").select("block", "key").join(figures, "key")
-    return blocks.groupBy("block").cogroup(known.groupBy("block")) \
+    needed = found.where("word IS NOT NULL").select("block", "key").join(figures, "key")
+    return blocks.groupBy("block").cogroup(needed.groupBy("block")) \
         .applyInArrow(score, "doc_id long, n_tokens long, known double, base double, score double") \
         .select("doc_id", "n_tokens", F.round("known").cast("long").alias("n_known"),
                 F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")

@@ -6,6 +6,7 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import gzip
+import itertools
 import math
 import os
 import random
@@ -249,6 +250,17 @@ def test_language_model_figures(docs, texts, empty):
     assert lattice_lm.score_texts(empty, train, path).count() == 0
 
 
+def test_text_probabilities_sum_to_one_at_most(spark):
+    words = ["".join(w) for n in range(1, 7) for w in itertools.product("ab", repeat=n)]
+    lines = ["", *words, *(f"{a} {b}" for a in words[:30] for b in words[:30])]
+    learned = [(-k, t) for k, t in enumerate(["a ab", "ab", "bab a", "a"], 1)]
+    docs = spark.createDataFrame([*enumerate(lines), *learned], "doc_id long, text string")
+    rows = lattice_lm.score_texts(docs, F.col("doc_id") < 0, os.path.join(TOKENIZERS, "piece_bpe_32k.model")).collect()
+    chance = {r.doc_id: 10 ** r.score for r in rows if r.doc_id >= 0}
+    assert len(chance) == len(lines) and 0.3 < sum(chance.values()) <= 1
+    assert chance[lines.index("ab")] > chance[lines.index("bb")] > 0
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(300, 12)).astype(np.float32)
