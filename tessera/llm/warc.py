@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.session import work_dir
 
 ARCHIVE_BYTES = 32 << 20  # an archive is closed after so many (compressed) bytes
+_VERSION = re.compile(rb"WARC/\d")
 _START = re.compile(rb"\x1f\x8b\x08|WARC/\d")
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = ("archive string, start long, length long, type string, page_id long, url string, payload binary, "
@@ -23,6 +24,14 @@ _ARROW = pa.schema([(name, {"long": pa.int64(), "string": pa.string(), "binary":
                     for name, kind in (part.split() for part in _RECORD.split(", "))])
 
 
+class DamagedRecord(ValueError):
+    """A record whose ``end`` is known although its content is damaged; nothing inside it is a record."""
+
+    def __init__(self, problem: str, end: int):
+        super().__init__(problem)
+        self.end = end
+
+
 def payload_digest(payload: bytes) -> str:
     """Upper-case base32 of the payload's SHA-1."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -113,7 +122,7 @@ def _parse(data: bytes, at: int = 0) -> tuple[dict, int]:
         stated = re.search(rb"(?i)^content-length:\s*(\d+)", http, re.M)
         payload, size = None, int(stated[1]) if stated else None
     elif digest and head["warc-payload-digest"].startswith("sha1:") and digest != payload_digest(payload):
-        raise ValueError("the payload doesn't match its digest")
+        raise DamagedRecord("the payload doesn't match its digest", end + 4)
 
     def number(name: str) -> int | None:
         found = re.fullmatch(r"<urn:page:(-?\d+)>", head.get(name, ""))
@@ -123,23 +132,26 @@ def _parse(data: bytes, at: int = 0) -> tuple[dict, int]:
             "payload_bytes": size, "payload_digest": digest, "refers_to": number("warc-refers-to")}, end + 4
 
 
-def salvage(data: bytes) -> Iterator[dict]:
+def salvage(data: bytes, members: bool = True) -> Iterator[dict]:
     """All sound records of an archive, compressed or plain, and the gaps between them.
 
     Where a record fails its checks, reading goes on at the next gzip member or version
     line that holds a sound one. What was passed over comes as one row with its place,
-    its length and the first ``problem``; sound records have no problem.
+    its length and the first ``problem``; sound records have no problem. A gzip member may
+    hold many records, sound and damaged; all get the member's place and length. Without
+    ``members`` compressed data isn't looked into.
     """
     view, at, bad, problem = memoryview(data), 0, None, None
     while at < len(data):
         try:
-            if data[at] == 0x1F:
+            if members and data[at] == 0x1F:
                 text, end = _member(view, at)
-                record, used = _parse(text)
-                if used != len(text):
-                    raise ValueError("more than one record in a gzip member")
+                rows = list(salvage(text, members=False))
+                if all("problem" in row for row in rows):
+                    raise DamagedRecord(rows[0]["problem"] if rows else "empty gzip member", end)
             else:
                 record, end = _parse(data, at)
+                rows = [record]
         except ValueError as e:
             if bad is None:
                 rest = re.compile(rb"\0*").match(data, at).end()
@@ -147,13 +159,17 @@ def salvage(data: bytes) -> Iterator[dict]:
                     at = rest
                     continue
                 bad, problem = at, str(e)
-            following = _START.search(data, at + 1)
+            if isinstance(e, DamagedRecord):
+                at = e.end
+                continue
+            following = (_START if members else _VERSION).search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if bad is not None:
             yield {"start": bad, "length": at - bad, "problem": problem}
             bad = None
-        yield {"start": at, "length": end - at, **record}
+        for row in rows:
+            yield {**row, "start": at, "length": end - at}
         at = end
     if bad is not None:
         yield {"start": bad, "length": at - bad, "problem": problem}
@@ -185,9 +201,11 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages, read the archives back and list their records.
 
     Columns: page_id, payload_bytes, payload_digest, record_type, refers_to. The archives
-    stay in a folder of their own under the shared checkpoint folder.
+    stay in a folder of their own under the shared checkpoint folder, and beside them the
+    list of all ``records``, in which each quarantined gap has a row with its ``problem``.
     """
-    path = f"{work_dir(spark, 'warc')}/archives"
-    write_archives(spark.read.parquet(f"{root}/pages.parquet"), path)
-    return read_archives(spark, path, payloads=False).where("problem IS NULL").select(
+    folder = work_dir(spark, "warc")
+    write_archives(spark.read.parquet(f"{root}/pages.parquet"), f"{folder}/archives")
+    read_archives(spark, f"{folder}/archives", payloads=False).drop("payload").write.parquet(f"{folder}/records")
+    return spark.read.parquet(f"{folder}/records").where("problem IS NULL").select(
         "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to")

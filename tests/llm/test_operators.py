@@ -208,6 +208,16 @@ def test_archives_survive_a_round_trip_and_damage(spark, tmp_path):
         assert sum(r["length"] for r in found) == len(data) and sum("problem" in r for r in found) == 2
 
 
+def test_records_of_one_member_are_all_salvaged():
+    records = [gzip.decompress(warc.build_record(i, None, b"page %d" % i, None, "1970-01-01T00:00:00Z")) for i in range(6)]
+    quoting = gzip.decompress(warc.build_record(9, None, b"it said: " + records[0], None, "1970-01-01T00:00:00Z"))
+    damaged = quoting.replace(b"it said", b"it SAID")  # deliberately no longer matches its digest
+    for data in (gzip.compress(b"".join([*records[:3], damaged, *records[3:]])), b"".join([*records[:3], damaged, *records[3:]])):
+        rows = list(warc.salvage(data))
+        assert [r.get("page_id") for r in rows] == [0, 1, 2, None, 3, 4, 5]
+        assert rows[3]["problem"] == "the payload doesn't match its digest"
+
+
 def test_token_counts_match_a_plain_search(spark, docs, texts, empty):
     pieces = load_pieces(f"{TOKENIZERS}/piece_bpe_32k.model")
 
