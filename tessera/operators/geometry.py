@@ -113,19 +113,22 @@ def segments_touch(e, f) -> Column:
         (F.least(f["ax"], f["bx"]) <= F.greatest(e["ax"], e["bx"])) & \
         (F.least(e["ay"], e["by"]) <= F.greatest(f["ay"], f["by"])) & \
         (F.least(f["ay"], f["by"]) <= F.greatest(e["ay"], e["by"]))
-    return (o1 * o2 <= 0) & (o3 * o4 <= 0) & boxes
+    return boxes & (o1 * o2 <= 0) & (o3 * o4 <= 0)
 
 
 def self_crossing(ring) -> Column:
     """Do two non-adjacent edges of the closed ring touch or cross?
 
     Each ring is tested on its own row with nested ``exists``; edge pairs are
-    never materialized as rows.
+    never materialized as rows. The edges are bound once, as the only item of an
+    array: named inside the tests, they would be built anew for every pair.
     """
-    edges = ring_edges(ring)
-    n = F.size(edges)
-    return F.exists(edges, lambda e: F.exists(edges, lambda f: (
-        (f["i"] > e["i"] + 1) & ~((e["i"] == 0) & (f["i"] == n - 1)) & segments_touch(e, f))))
+    def meet(edges, e, f):
+        closing = (e["i"] == 0) & (f["i"] == F.size(edges) - 1)
+        return (f["i"] > e["i"] + 1) & ~closing & segments_touch(e, f)
+
+    return F.exists(F.array(ring_edges(ring)), lambda edges: F.exists(
+        edges, lambda e: F.exists(edges, lambda f: meet(edges, e, f))))
 
 
 def clip_half_plane(points: Column, axis: str, bound: float | Column, keep_above: bool) -> Column:

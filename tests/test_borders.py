@@ -63,6 +63,30 @@ def test_turned_neighbours_and_split_edges(spark):
     assert found == {(1, 2): (pytest.approx(40, abs=1e-5), 0)}
 
 
+def test_crowded_edges_are_not_all_compared(spark):
+    draw, rings = random.Random(5), []
+    for i in range(1500):  # small triangles on top of each other, none along another
+        x, y = draw.uniform(0, 30), draw.uniform(0, 30)
+        rings.append((i, [(x + 9 * math.cos(t), y + 9 * math.sin(t)) for t in (draw.uniform(k, k + 2) for k in (0, 2, 4))]))
+    edges = borders._edges(spark.createDataFrame(rings, POLYGON)).checkpoint()
+    assert edges.count() == 4500
+    assert borders._near_edges(edges).where("one_id != two_id").count() < 4500
+
+
+def test_short_edges_and_short_stretches(spark):
+    """Borders made of millimetres, and edges that run together by their tips alone."""
+    found = shared(spark, {
+        1: [(0, 0), (1, 0), (1, 1), (0, 1)],
+        2: [(1, 0), (2, 0), (2, 1), *((1, 1 - k * 0.004) for k in range(250))],
+        3: [(2.004, -1), (2, -1), *((2, -1 + k * 0.006) for k in range(1, 334)), (2.004, 1.0)],
+        4: [(0.993, 1), (1.5, 1), (1.5, 2), (0.993, 2)],
+    })
+    assert {k: v for k, v in found.items() if k in {(1, 2), (2, 3)}} == {(1, 2): (pytest.approx(1), 0), (2, 3): (pytest.approx(0.998), 0)}
+    assert found[2, 4] == (pytest.approx(0.5), 0) and (1, 4) not in found  # 7 mm are too few
+    tips = {1: [(0, 0), (1, 0), (1, 1), (0, 1)], 2: [(0.993, 1), (2, 1), (2, 0.5), (3, 0.5), (3, 3), (-2, 3), (-2, 1), (0.007, 1), (0.5, 2)]}
+    assert shared(spark, tips) == {(1, 2): (pytest.approx(0.014), 0)}
+
+
 def _together(one: list, two: list) -> tuple[float, float]:
     """Both lengths by cutting every edge of one ring at the other's vertices and looking at the middles."""
     def corners(ring: list) -> list:
