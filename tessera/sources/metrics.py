@@ -13,6 +13,7 @@ import logging
 import re
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrai
 
 # On reading, an empty field becomes this mark, which no text equals, and then NULL.
 _NULL_MARK = "\N{NULL}null\N{NULL}"
+MOVES = 16  # files moved to their final names at a time
 _log = logging.getLogger(__name__)
 
 
@@ -69,21 +71,26 @@ def write_metrics(df: DataFrame, kind: str, folder: str, dataset_col: str = "dat
         writer.json(staging)
     jvm, fs, _ = _jvm_fs(spark, staging)
     unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    target, staging_path = jvm.org.apache.hadoop.fs.Path(folder), jvm.org.apache.hadoop.fs.Path(staging)
+
+    def publish(directory) -> tuple[str, str]:
+        dataset = unescape(directory.getName()[len(part_col) + 1:])
+        parts = [p for p in (s.getPath() for s in fs.listStatus(directory)) if p.getName().startswith("part-")]
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one file for dataset {dataset}, found {len(parts)}")
+        file_name = f"{dataset}_{kind}.{fmt}"
+        final = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}")
+        # replacing a file takes far longer than moving one to a free name
+        if file_name in there or not fs.rename(parts[0], final):
+            _replace(spark, parts[0], final)
+        return dataset, file_name
+
     written = []
-    staging_path = jvm.org.apache.hadoop.fs.Path(staging)
     if fs.exists(staging_path):
-        for status in fs.listStatus(staging_path):
-            name = status.getPath().getName()
-            if not status.isDirectory() or not name.startswith(f"{part_col}="):
-                continue
-            dataset = unescape(name[len(part_col) + 1:])
-            parts = [s.getPath() for s in fs.listStatus(status.getPath())
-                     if s.getPath().getName().startswith("part-")]
-            if len(parts) != 1:
-                raise RuntimeError(f"expected one file for dataset {dataset}, found {len(parts)}")
-            file_name = f"{dataset}_{kind}.{fmt}"
-            _replace(spark, parts[0], jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}"))
-            written.append((dataset, file_name))
+        there = {s.getPath().getName() for s in fs.listStatus(target)}
+        directories = [p for p in (s.getPath() for s in fs.listStatus(staging_path)) if p.getName().startswith(f"{part_col}=")]
+        with ThreadPoolExecutor(MOVES) as pool:
+            written = list(pool.map(publish, directories))
         fs.delete(staging_path, True)
     names = spark.createDataFrame(written, f"{dataset_col} string, file_name string")
     return names.join(counts, dataset_col).select(

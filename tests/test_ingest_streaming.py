@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera import catalog
 from tessera.plans import ingest
+from tessera.sources import metrics
 from tessera.sources.metrics import discover_metric_files, read_metric_files, write_metrics
 from tessera.streaming import upsert
 from tests.oracle import assert_same_rows, duckdb_over, spark_rows
@@ -98,6 +99,19 @@ def test_metric_files_tricky_text(spark, tmp_path):
     assert write_metrics(df.where("false"), "notes", str(tmp_path / "empty")).count() == 0
 
 
+def test_new_metric_files_take_no_replacing(spark, tmp_path, monkeypatch):
+    replaced, folder = [], str(tmp_path / "m")
+    replace = metrics._replace
+    monkeypatch.setattr(metrics, "_replace", lambda *a: (replaced.append(a[2].getName()), replace(*a)))
+    df = spark.createDataFrame([(f"d{i}", i) for i in range(40)], "dataset string, n long")  # made-up figures
+    write_metrics(df, "notes", folder)
+    assert replaced == []
+    write_metrics(df.where("n = 7").selectExpr("dataset", "n + 1 AS n"), "notes", folder)
+    assert replaced == ["d7_notes.csv"]
+    rows = read_metric_files(spark, folder, ["notes"], schemas={"notes": df.schema})["notes"].collect()
+    assert sorted(r.n for r in rows) == sorted([*range(7), 8, *range(8, 40)])
+
+
 def test_json_documents_and_lines_are_read(spark, tmp_path, caplog):
     files = {"a": '[\n  {\n    "n": 1\n  },\n  {"n": 2}\n]', "b": '{\n  "n": 3\n}', "c": '{"n": 4}\n{"n": 5}\n', "d": '{broken\n"n"'}
     for name, text in files.items():
