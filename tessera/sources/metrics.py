@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,7 +134,21 @@ def discover_metric_files(spark: SparkSession, folder: str,
     return sorted(found.values(), key=lambda f: (f.kind, f.dataset))
 
 
-def _json_forms(spark: SparkSession, paths: list[str]) -> tuple[list[str], list[str]]:
+def _load(reader: DataFrameReader, folder: str, ending: str, paths: list[str], names: set[str] | None) -> DataFrame:
+    """Read files of the folder whose names have that ending.
+
+    Spark looks up named files one by one, so a folder is listed instead when most of its files
+    with the ending are wanted. ``names`` holds all its files, or is None if it has folders within.
+    """
+    wanted = {p.rsplit("/", 1)[-1] for p in paths}
+    others = [] if names is None else [n for n in names if n.endswith(ending) and n not in wanted]
+    if names is None or len(others) >= len(paths):
+        return reader.load(paths)
+    found = reader.option("pathGlobFilter", "*" + re.sub(r"([\\*?\[\]{}])", r"\\\1", ending)).load(folder)
+    return found.where(~F.col("_metadata.file_name").isin(others)) if others else found
+
+
+def _json_forms(spark: SparkSession, paths: list[str], folder: str, ending: str, names: set[str] | None) -> tuple[list[str], list[str]]:
     """The files with a JSON value on each line, and those that are one sound document."""
     if not paths:
         return [], []
@@ -143,7 +157,7 @@ def _json_forms(spark: SparkSession, paths: list[str]) -> tuple[list[str], list[
     def sound(df: DataFrame) -> set[str]:
         return {spark.sparkContext._jvm.org.apache.hadoop.fs.Path(r[0]).toString() for r in df.collect()}
 
-    first = spark.read.text(paths).where("trim(value) != ''") \
+    first = _load(spark.read.format("text"), folder, ending, paths, names).where("trim(value) != ''") \
         .select(path.alias("path"), "value", F.monotonically_increasing_id().alias("line")) \
         .groupBy("path").agg(F.min_by("value", "line").alias("value"))
     lines = sound(first.where(F.try_parse_json("value").isNotNull()).select("path"))
@@ -167,11 +181,15 @@ def read_metric_files(spark: SparkSession, folder: str, kinds: Sequence[str],
     name, and ``is_baseline`` marks datasets whose name starts with ``baseline_prefix``.
     """
     files = discover_metric_files(spark, folder, kinds)
+    _, fs, root = _jvm_fs(spark, folder)
+    listed = list(fs.listStatus(root)) if files else []
+    names = None if any(s.isDirectory() for s in listed) else {s.getPath().getName() for s in listed}
     out: dict[str, DataFrame] = {}
     for kind in sorted({f.kind for f in files}):
         frames = []
         csv = [f.path for f in files if f.kind == kind and f.fmt == "csv"]
-        lines, documents = _json_forms(spark, [f.path for f in files if f.kind == kind and f.fmt == "json"])
+        lines, documents = _json_forms(spark, [f.path for f in files if f.kind == kind and f.fmt == "json"],
+                                       folder, f"_{kind}.json", names)
         for fmt, paths, options in (("csv", csv, CSV_OPTIONS | {"nullValue": _NULL_MARK, "emptyValue": ""}),
                                     ("json", lines, {"mode": "DROPMALFORMED"}),
                                     ("json", documents, {"multiLine": "true"})):
@@ -180,7 +198,7 @@ def read_metric_files(spark: SparkSession, folder: str, kinds: Sequence[str],
             reader = spark.read.options(**options)
             if schemas and kind in schemas:
                 reader = reader.schema(schemas[kind])
-            df = reader.format(fmt).load(paths)
+            df = _load(reader.format(fmt), folder, f"_{kind}.{fmt}", paths, names)
             pattern = rf"^(.*)_{re.escape(kind)}\.{fmt}$"
             df = df.withColumn("source_dataset",
                                F.regexp_extract(F.col("_metadata.file_name"), pattern, 1)) \

@@ -8,6 +8,7 @@ import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera import catalog
 from tessera.plans import ingest
@@ -112,6 +113,19 @@ def test_new_metric_files_take_no_replacing(spark, tmp_path, monkeypatch):
     assert sorted(r.n for r in rows) == sorted([*range(7), 8, *range(8, 40)])
 
 
+def test_many_metric_files_are_listed_together(spark, tmp_path):
+    # Made-up figures; files of a longer kind and JSON beside CSV must stay out.
+    for i in range(40):
+        (tmp_path / f"d{i}_runs.csv").write_text(f"n\n{i}\n")
+        (tmp_path / f"e{i}_runs.json").write_text(f'{{"n": {i}}}\n')
+    (tmp_path / "d1_runs.json").write_text('{"n": 500}\n')
+    (tmp_path / "d1_old_runs.csv").write_text("n\n600\n")
+    schemas = dict.fromkeys(("runs", "old_runs"), T.StructType().add("n", "long"))
+    frames = read_metric_files(spark, str(tmp_path), ["runs", "old_runs"], schemas=schemas)
+    assert sorted(r.n for r in frames["runs"].collect()) == sorted([*range(40)] * 2)
+    assert [r.n for r in frames["old_runs"].collect()] == [600]
+
+
 def test_json_documents_and_lines_are_read(spark, tmp_path, caplog):
     files = {"a": '[\n  {\n    "n": 1\n  },\n  {"n": 2}\n]', "b": '{\n  "n": 3\n}', "c": '{"n": 4}\n{"n": 5}\n', "d": '{broken\n"n"'}
     for name, text in files.items():
