@@ -27,7 +27,8 @@ _SIEVE_BITS = 1 << 24
 _STEP = 500  # texts shingled at a time
 _SHORT = 2  # bytes of a shingle compared first
 _U = np.uint64
-_SKETCH = pa.struct([("n", pa.int64()), ("set_id", pa.int64()), ("point", pa.binary()), ("regions", pa.list_(pa.int64()))])
+_SKETCH = pa.struct([("n", pa.int64()), ("set_id", pa.int64()), ("point", pa.binary()), ("odd", pa.binary()),
+                     ("regions", pa.list_(pa.int64()))])
 
 
 def region_keys(shingles: np.ndarray) -> np.ndarray:
@@ -60,13 +61,24 @@ def set_number(shingles: np.ndarray) -> int:
     return int(mix(np.sum(mix(shingles), keepdims=True) + _U(len(shingles))).view(np.int64)[0])
 
 
+def odd_bits(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of the places that an odd number of shingles hash to, 4 to 8 bits a shingle.
+
+    A shingle that two sets share changes both bitmaps alike, so the bits in which they
+    differ are at most the shingles that only one of the sets has.
+    """
+    size = max(64, 1 << (4 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    place = ((shingles >> _U(6)) & _U(size - 1)).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=size) & 1).astype(np.uint8))
+
+
 def sketch(text: Column, doc_id: Column) -> Column:
-    """Struct of a text's shingle set: n, set_id (equal sets, equal ids), point, regions.
+    """Struct of a text's shingle set: n, set_id (equal sets, equal ids), point, odd (its bitmap), regions.
 
     Of equal sets that one task meets, only the first with an id gets regions: copies need
     no search, and rows without an id have no links.
     """
-    @arrow_udf("struct<n:bigint,set_id:bigint,point:binary,regions:array<bigint>>")
+    @arrow_udf("struct<n:bigint,set_id:bigint,point:binary,odd:binary,regions:array<bigint>>")
     def make(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         seen: set[int] = set()
         for batch, named in batches:
@@ -79,8 +91,8 @@ def sketch(text: Column, doc_id: Column) -> Column:
                         seen.add(set_id)
                     point = np.bincount((s & _U(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
                     rows.append((len(s), set_id, None if known else point.astype(np.uint8 if point.max() < 256 else "<u4").tobytes(),
-                                 None if known else region_keys(s).view(np.int64)))
-            yield pa.array([dict(zip(("n", "set_id", "point", "regions"), r, strict=True)) for r in rows], _SKETCH)
+                                 None if known else odd_bits(s).tobytes(), None if known else region_keys(s).view(np.int64)))
+            yield pa.array([dict(zip(_SKETCH.names, r, strict=True)) for r in rows], _SKETCH)
 
     return make(text, doc_id.isNotNull())
 
@@ -180,63 +192,92 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         .mapInArrow(shingle, "set_id long, shingles binary").dropDuplicates(["set_id"])
 
 
-def _nearest(points: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Positions of the pairs (x, y) that are the nearest, by count vectors, of either end."""
-    if not len(x):
-        return x
-    size = points.sum(1)
-    near = np.concatenate([np.minimum(points[x[i:i + 32768]], points[y[i:i + 32768]]).sum(1)
-                           for i in range(0, len(x), 32768)]) / (size[x] + size[y])
-    best = []
-    for end in (x, y):
-        order = np.lexsort((-near, end))
-        best.append(order[np.append(True, np.diff(end[order]) != 0)])
-    return np.unique(np.concatenate(best))
-
-
-def _candidates(shared: DataFrame, points: DataFrame, parts: DataFrame, nearest: bool) -> DataFrame:
-    """Pairs (a, b) of one region that the tree can't rule out and that aren't connected yet;
-    with ``nearest`` only those of each set with its nearest in the region.
-
+def _close(size: np.ndarray, odd: list[bytes], x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which pairs (x, y) differ in so few bits that their similarity may be 0.8 or more."""
+    width = np.array([len(o) for o in odd])
+    common = np.minimum(width[x], width[y])
+    close = np.zeros(len(x), bool)
+    for w in np.unique(common).tolist():
+        at = np.flatnonzero(common == w)
+        ends, place = np.unique(np.concatenate([x[at], y[at]]), return_inverse=True)
+        # a longer bitmap is folded to the shorter one's length
+        bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(odd[e], np.uint64).reshape(-1, w // 8)) for e in ends])
+        for i in range(0, len(at), step := max(1, (1 << 22) // w)):
+            part = at[i:i + step]
+            differ = np.bitwise_count(bits[place[i:i + len(part)]] ^ bits[place[len(at) + i:len(at) + i + len(part)]])
+            close[part] = 9 * differ.sum(1, dtype=np.int64) <= size[x[part]] + size[y[part]]
+    return close
+
+
+def _reached(count: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes the smallest that the pairs (x, y) connect it with."""
+    lowest = np.arange(count)
+    while len(x):
+        a, b = lowest[x], lowest[y]
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+        apart = lowest[x] != lowest[y]
+        x, y = x[apart], y[apart]
+    return lowest
+
+
+def _linked(part: np.ndarray, shingles: list[bytes], x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the pairs (x, y) with a similarity of 0.8 or more, enough to connect all parts that they connect."""
+    part, links = part.copy(), []
+    for i in range(0, len(x), 4096):
+        p, q = x[i:i + 4096], y[i:i + 4096]
+        apart = part[p] != part[q]
+        for a, b in zip(p[apart].tolist(), q[apart].tolist(), strict=True):
+            if part[a] != part[b]:
+                both = np.sort(np.frombuffer(shingles[a] + shingles[b], np.uint64))
+                if 9 * np.count_nonzero(both[1:] == both[:-1]) >= 4 * len(both):
+                    part[part == part[b]] = part[a]
+                    links.append((a, b))
+    return tuple(np.array(links, np.int64).reshape(-1, 2).T)
+
+
+def _search(shared: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect sets of one region whose similarity may be 0.8 or more, unless
+    ``parts`` has them connected. A search makes fewer pairs than it has sets, however many are alike.
+
+    If ``sets`` has whole ``shingles``, every pair is a link and all parts that links
+    connect are connected. Otherwise a pair only says that chains of likely links join its ends.
     A region of many sets is cut into blocks, and each pair of blocks is searched by itself.
     """
+    whole = "shingles" in sets.columns
     region = Window.partitionBy("region")
     rows = shared.select("region", "set_id").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("part", F.coalesce("component", "set_id"))
     open_ = rows.withColumns({"blocks": F.ceil(F.count(F.lit(1)).over(region) / _REGION),
                               "first": F.min("part").over(region), "last": F.max("part").over(region)}) \
         .where("first < last").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
-    dealt = open_.join(points, "set_id").select(
-        "region", "set_id", "part", "point", "own",
+    dealt = open_.join(sets, "set_id").select(
+        "region", "part", "own", *sets.columns,
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")) \
-        .select("region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                "own", "set_id", "part", "point")
+        .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("other")
+
+    def pairs(rows: pa.Table) -> pa.RecordBatch:
+        ids, part, own = (rows.column(c).to_numpy() for c in ("set_id", "part", "own"))
+        points = np.array([np.frombuffer(p, np.uint8 if len(p) == GROUPS else "<u4")
+                           for p in rows.column("point").to_pylist()], np.int64)
+        a = np.flatnonzero(own == rows.column("i")[0].as_py())
+        b = np.flatnonzero(own == rows.column("j")[0].as_py())
+        x, y = CountTree(points[b]).search(points[a]) if len(a) and len(b) else (a[:0], b[:0])
+        x, y = a[x], b[y]
+        apart = part[x] != part[y]
+        x, y = x[apart], y[apart]
+        close = _close(points.sum(1), rows.column("odd").to_pylist(), x, y)
+        x, y = x[close], y[close]
+        if whole:
+            x, y = _linked(part, rows.column("shingles").to_pylist(), x, y)
+        else:
+            y = _reached(len(ids), x, y)
+            x = np.flatnonzero(y != np.arange(len(y)))
+            y = y[x]
+        return pa.RecordBatch.from_pydict({"a": pa.array(ids[x], pa.int64()), "b": pa.array(ids[y], pa.int64())})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done: set[tuple[int, int]] = set()  # a pair often shares many regions
-
-        def pairs(rows: pa.Table) -> pa.RecordBatch:
-            ids, part, own = (rows.column(c).to_numpy() for c in ("set_id", "part", "own"))
-            points = np.array([np.frombuffer(p, np.uint8 if len(p) == GROUPS else "<u4")
-                               for p in rows.column("point").to_pylist()], np.int64)
-            first = own == rows.column("i")[0].as_py()
-            second = own == rows.column("j")[0].as_py()
-            a, b = np.flatnonzero(first), np.flatnonzero(second)
-            x, y = CountTree(points[b]).search(points[a]) if len(a) and len(b) else (a[:0], b[:0])
-            x, y = a[x], b[y]
-            ok = part[x] != part[y]
-            x, y = x[ok], y[ok]
-            if nearest:
-                keep = _nearest(points, x, y)
-                x, y = x[keep], y[keep]
-            low, high = np.minimum(ids[x], ids[y]), np.maximum(ids[x], ids[y])
-            new = set(zip(low.tolist(), high.tolist(), strict=True)) - done
-            if len(done) > 500_000:
-                done.clear()
-            done.update(new)
-            return pa.RecordBatch.from_pydict({"a": pa.array([p[0] for p in new], pa.int64()),
-                                               "b": pa.array([p[1] for p in new], pa.int64())})
-
         held: pa.Table | None = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
@@ -263,9 +304,9 @@ def link_texts(docs: DataFrame) -> DataFrame:
     rows without an id are in no one's component but their own (null).
 
     Equal sets are one node. In each region every set is first compared with the one that it
-    shares most regions with. Trees then search only between sets not connected so far,
-    first for each set's nearest and at last for all, so a large group of near copies costs
-    a few comparisons a text, not one a pair.
+    shares most regions with. Trees then search only between sets not connected so far and
+    gather those that may be linked in groups. Each group's sets are compared by whole shingles
+    in one place, which leaves out pairs that other links connect.
     """
     checkpoint_dir(docs.sparkSession)
     made = docs.select("doc_id", sketch(F.col("text"), F.col("doc_id")).alias("s")).select("doc_id", "s.*").checkpoint()
@@ -280,11 +321,16 @@ def link_texts(docs: DataFrame) -> DataFrame:
     closest = shared.where("hub != set_id").groupBy("set_id", "hub").count().groupBy("set_id").agg(
         F.max_by("hub", "count").alias("a")).withColumnRenamed("set_id", "b")
     links = _verified(closest, short, docs, reps).checkpoint()
-    points = nodes.where("point IS NOT NULL").join(shared.select("set_id").distinct(), "set_id", "left_semi") \
-        .groupBy("set_id").agg(F.first("point").alias("point"))
-    for nearest in (True, False):
-        parts = connected_components(links, "a", "b")
-        links = links.union(_verified(_candidates(shared, points, parts, nearest), short, docs, reps)).checkpoint()
+    parts = connected_components(links, "a", "b")
+    sketches = nodes.where("point IS NOT NULL").join(shared.select("set_id").distinct(), "set_id", "left_semi") \
+        .select("set_id", "point", "odd").dropDuplicates(["set_id"])
+    # near copies share many regions: of regions with the same sets one is enough
+    differing = shared.groupBy("region").agg(F.count(F.lit(1)).alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("code")) \
+        .groupBy("sets", "code").agg(F.min("region").alias("region"))
+    likely = connected_components(_search(shared.join(differing, "region", "left_semi"), sketches, parts), "a", "b") \
+        .select(F.col("component").alias("region"), F.col("node").alias("set_id")).checkpoint()
+    whole = _sets_of(docs, reps.join(likely, "set_id", "left_semi"), 8)
+    links = links.union(_search(likely, sketches.join(whole, "set_id"), parts)).checkpoint()
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
     named = reps.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -103,6 +103,44 @@ def test_similar_sets_share_a_region():
                 assert len(np.intersect1d(jaccard_join.region_keys(a), jaccard_join.region_keys(b)))
 
 
+def test_bitmaps_of_similar_sets_are_close():
+    rng = np.random.default_rng(6)
+    for n in (1, 5, 15, 16, 17, 31, 33, 100, 127, 129, 500, 1023):
+        for _ in range(30):
+            a = np.unique(rng.integers(0, 1 << 64, n, dtype=np.uint64))
+            b = np.unique(np.concatenate([rng.permutation(a)[n // 10:], rng.integers(0, 1 << 64, n // 9, dtype=np.uint64)]))
+            odd, size = [jaccard_join.odd_bits(s).tobytes() for s in (a, b)], np.array([len(a), len(b)])
+            close = jaccard_join._close(size, odd, np.array([0]), np.array([1]))[0]
+            assert close or 9 * len(np.intersect1d(a, b)) < 4 * size.sum()
+
+
+@pytest.mark.parametrize("whole", [True, False])
+def test_a_group_of_near_copies_makes_few_pairs(spark, monkeypatch, whole):
+    rng = np.random.default_rng(7)
+    base = rng.integers(0, 1 << 64, 200, dtype=np.uint64)
+    sets = [np.unique(np.append(rng.permutation(base)[changed:], rng.integers(0, 1 << 64, changed, dtype=np.uint64)))
+            for changed in rng.integers(3, 18, 80)]
+    links = [(i, j) for i, j in itertools.combinations(range(80), 2)
+             if 9 * len(np.intersect1d(sets[i], sets[j])) >= 4 * (len(sets[i]) + len(sets[j]))]
+    assert len(links) > 500
+    rows = [(i, np.bincount(s.astype(np.uint64) & np.uint64(63), minlength=64).astype(np.uint8).tobytes(),
+             jaccard_join.odd_bits(s).tobytes(), s.tobytes()) for i, s in enumerate(sets)]
+    table = spark.createDataFrame(rows, "set_id long, point binary, odd binary, shingles binary")
+    shared, parts = table.select("set_id", F.lit(1).alias("region")), spark.createDataFrame([(1, 0)], "node long, component long")
+    pairs = jaccard_join._search(shared, table if whole else table.drop("shingles"), parts).collect()
+    assert len(pairs) < len(sets)
+    reached = jaccard_join._reached(80, *np.array(links + [(0, 1)]).T)
+    found = jaccard_join._reached(80, *np.array([(r.a, r.b) for r in pairs] + [(0, 1)]).T)
+    if whole:
+        assert {tuple(sorted((r.a, r.b))) for r in pairs} <= set(links) and found.tolist() == reached.tolist()
+    else:
+        assert all(found[i] == found[j] for i, j in links)
+    monkeypatch.setattr(jaccard_join, "_REGION", 30)  # now the sets are searched in several blocks
+    pairs = jaccard_join._search(shared, table if whole else table.drop("shingles"), parts).collect()
+    found = jaccard_join._reached(80, *np.array([(r.a, r.b) for r in pairs] + [(0, 1)]).T)
+    assert all(found[i] == found[j] for i, j in links)
+
+
 def test_tree_search_is_exact():
     points = np.random.default_rng(1).poisson(2, (700, 64))
     points[::7] = points[0]
