@@ -19,6 +19,7 @@ REPEATS = (1, 2, 3, 5)  # an n-gram has a feature for each: it occurs at least s
 _BITS = 20
 _SLICE_BYTES = 1 << 18  # bytes turned to n-grams at a time
 _HELD = 1 << 20  # (text, feature) pairs summed at a time
+_RANGE = 1 << 18  # features counted in one message
 
 # Letters keep their place (A-Z lower-cased); all other ASCII bytes count as one separator.
 _CODE = np.array([b + 32 if 65 <= b <= 90 else b if b >= 0x80 or 97 <= b <= 122 else 32
@@ -73,13 +74,16 @@ def _grams(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    weights: np.ndarray  # a weight for every feature, 0 where it tells nothing
+    features: np.ndarray  # those that tell something, rising
+    weights: np.ndarray  # a weight for each of them
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         total = np.full(len(texts), self.bias)
-        for row, grams in gram_rows(texts, self.weights != 0):
-            total[row] += self.weights[grams].sum()
+        wanted = np.zeros(len(REPEATS) << _BITS, bool)
+        wanted[self.features] = True
+        for row, grams in gram_rows(texts, wanted):
+            total[row] += self.weights[np.searchsorted(self.features, grams)].sum()
         return 1 / (1 + np.exp(-np.clip(total, -40, 40)))
 
 
@@ -103,9 +107,11 @@ def fit_toxicity(rows: DataFrame, features: int = 10_000, tasks: int = 8) -> Tox
                 seen[label[row], grams] += 1
             texts = [texts[0] + int((label == 0).sum()), texts[1] + int((label == 1).sum())]
         for k in (0, 1):
-            at = np.flatnonzero(seen[k]).astype(np.int32)
-            yield pa.RecordBatch.from_pydict({"label": pa.array([k], pa.int32()), "texts": pa.array([texts[k]], pa.int64()),
-                                              "at": [at.tobytes()], "n": [seen[k][at].astype(np.int32).tobytes()]})
+            for low in range(0, size, _RANGE):
+                at = np.flatnonzero(seen[k, low:low + _RANGE]) + low
+                yield pa.RecordBatch.from_pydict({
+                    "label": pa.array([k], pa.int32()), "texts": pa.array([0 if low else texts[k]], pa.int64()),
+                    "at": [at.astype(np.int32).tobytes()], "n": [seen[k, at].astype(np.int32).tobytes()]})
 
     counts, texts = np.ones((2, size), np.float32), np.zeros(2)
     for r in rows.mapInArrow(count, "label int, texts long, at binary, n binary").toLocalIterator():
@@ -114,32 +120,33 @@ def fit_toxicity(rows: DataFrame, features: int = 10_000, tasks: int = 8) -> Tox
     if not texts.all():
         rows.unpersist()
         share = texts[1] / max(texts.sum(), 1)
-        return ToxicityModel(np.zeros(size), float(np.log((share + 1e-6) / (1 - share + 1e-6))))
-    common = np.minimum(counts[0] + counts[1] - 2, texts.min().astype(np.float32))
-    ratio = np.log(counts[1] / np.float32(texts[1] + 2))
-    ratio -= np.log(counts[0] / np.float32(texts[0] + 2))
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log((share + 1e-6) / (1 - share + 1e-6))))
+    for low in range(0, size, _RANGE):  # in place, so that no more arrays of this size are held
+        clean, toxic = counts[:, low:low + _RANGE]
+        common = np.minimum(clean + toxic - 2, texts.min().astype(np.float32))
+        toxic[:] = np.log(toxic / np.float32(texts[1] + 2)) - np.log(clean / np.float32(texts[0] + 2))
+        clean[:] = -np.abs(toxic) * np.sqrt(common)
+    best = np.argpartition(counts[0], features)[:features].copy()
+    best = np.sort(best[counts[0, best] < 0])
+    ratio = counts[1, best]
     del counts
-    spread = np.abs(ratio) * np.sqrt(common)
-    del common
-    best = np.argpartition(-spread, features)[:features].astype(np.int32)
-    wanted = np.zeros(size, bool)
-    wanted[best[spread[best] > 0]] = True
-    del spread
+    number = np.min_scalar_type(len(best))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.zeros(size, bool)
+        wanted[best] = True
         for batch in batches:
             found = [b""] * batch.num_rows
             for row, grams in gram_rows(batch.column("text"), wanted):
-                found[row] = grams.astype(np.int32).tobytes()
+                found[row] = np.searchsorted(best, grams).astype(number).tobytes()
             yield pa.RecordBatch.from_pydict({"label": batch.column("label"), "grams": pa.array(found, pa.binary())})
 
     labels, grams = [], []
     for r in rows.mapInArrow(select, "label int, grams binary").toLocalIterator():
         labels.append(r.label)
-        grams.append(np.frombuffer(r.grams, np.int32))
+        grams.append(np.frombuffer(r.grams, number))
     rows.unpersist()
-    weights, bias = _logistic(grams, np.array(labels, float), ratio)
-    return ToxicityModel(weights, bias)
+    return ToxicityModel(best, *_logistic(grams, np.array(labels, float), ratio))
 
 
 class _Sums:
@@ -147,7 +154,7 @@ class _Sums:
 
     def __init__(self, at: np.ndarray, run: np.ndarray):
         """``at`` says which value each entry stands for, ``run`` (rising) which sum it adds to."""
-        starts = np.flatnonzero(np.diff(run, prepend=-1))
+        starts = np.flatnonzero(np.append(np.ones(min(len(run), 1), bool), run[1:] != run[:-1]))
         after = np.searchsorted(starts, np.arange(0, len(run), _HELD))  # parts end where a run does
         cuts = np.unique([*starts[after[after < len(starts)]], len(run)])
         self._at, self.runs = at, run[starts]
@@ -167,45 +174,37 @@ def _logistic(grams: list[np.ndarray], y: np.ndarray, ratio: np.ndarray, steps:
     row = np.repeat(np.arange(len(grams), dtype=np.int32), [len(g) for g in grams])
     column = np.concatenate(grams)
     grams.clear()  # the caller's list held as much again
-    there = np.zeros(len(ratio), bool)
-    there[column] = True
-    used = np.flatnonzero(there)
-    place = np.cumsum(there, dtype=np.int32) - 1
-    column = place[column]
-    del place, there
-    scale = ratio[used].astype(float)
+    scale = ratio.astype(float)
     by_text = _Sums(column, row)
-    order = np.argsort(column, kind="stable")
-    by_column = _Sums(row[order], column[order])
-    del order
-    w = np.zeros(len(used) + 1)
+    pairs = column.astype(np.int64)
+    pairs <<= 32
+    pairs |= row
+    del row
+    pairs.sort()
+    by_column = _Sums(pairs.astype(np.int32), pairs >> 32)
+    del pairs
+    w, down = np.zeros(len(scale) + 1), np.zeros(len(scale))
     m, v = np.zeros_like(w), np.zeros_like(w)
     weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
     for t in range(1, steps + 1):
         z = np.full(len(y), w[-1])
-        if len(used):
+        if len(column):
             z[by_text.runs] += by_text(w[:-1] * scale)
         miss = (1 / (1 + np.exp(-np.clip(z, -40, 40))) - y) * weight
-        slope = np.append(penalty * w[:-1] + (scale * by_column(miss) if len(used) else 0), miss.sum())
+        if len(column):
+            down[by_column.runs] = by_column(miss)
+        slope = np.append(penalty * w[:-1] + scale * down, miss.sum())
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope ** 2
         w -= 0.05 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-9)
-    weights = np.zeros(len(ratio))
-    weights[used] = w[:-1] * scale
-    return weights, float(w[-1])
+    return w[:-1] * scale, float(w[-1])
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """How probable (0 to 1) it is that a text is toxic, were half of all texts so; null and empty texts score the bias."""
-    at = np.flatnonzero(model.weights)
-    found, bias = model.weights[at], model.bias  # ships only what counts
-
     @arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        weights = np.zeros(len(REPEATS) << _BITS)
-        weights[at] = found
-        own = ToxicityModel(weights, bias)
         for batch in batches:
-            yield pa.array(own.scores(batch))
+            yield pa.array(model.scores(batch))
 
     return score(text)
 
