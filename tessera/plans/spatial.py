@@ -75,10 +75,15 @@ def square_overlaps(points: DataFrame, polys: DataFrame) -> DataFrame:
 
 
 def spatial_join(spark: SparkSession, root: str) -> DataFrame:
-    """Each survey unit's point paired with every polygon containing it."""
+    """Each survey unit's point paired with every polygon containing it.
+
+    Where many units and many polygons meet there are far more pairs than input rows. A merge
+    join puts out a location's pairs unit by unit, each with the same polygons in the same
+    order, and such repetitions take little room in a file.
+    """
     points = unit_points(spark, root)
     pairs = location_polygon_pairs(points, _polygons(spark, root))
-    return points.join(pairs, ["x", "y"]).select("ssn", "poly_id", "poly_class")
+    return points.join(pairs.hint("merge"), ["x", "y"]).select("ssn", "poly_id", "poly_class")
 
 
 def polygon_metrics_of(polys: DataFrame) -> DataFrame:

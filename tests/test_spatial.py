@@ -255,3 +255,14 @@ def test_a_far_vertex_does_not_stall_the_join(spark):
     polys = spark.createDataFrame(rings, "poly_id long, poly_class string, ring array<struct<x:double,y:double>>")
     found = S.location_polygon_pairs(points, polys).groupBy("poly_id").count().collect()
     assert {r.poly_id: r["count"] for r in found} == {1: 20, 2: 4}
+
+
+def test_pairs_of_a_unit_stand_together(spark, tmp_path):
+    spark.createDataFrame([(i, 50 * (i % 20), 0) for i in range(400)], "ssn bigint, easting int, northing int") \
+        .write.parquet(f"{tmp_path}/survey_units.parquet")
+    spark.createDataFrame([(i, "wall", [(-9.0, -9.0 - i), (999.0, -9.0 - i), (999.0, 9.0), (-9.0, 9.0)]) for i in range(50)],
+                          "poly_id bigint, poly_class string, ring array<struct<x: double, y: double>>") \
+        .write.parquet(f"{tmp_path}/arch_polygons.parquet")
+    ssn = S.spatial_join(spark, str(tmp_path)).toPandas().ssn
+    assert len(ssn) == 400 * 50
+    assert (ssn != ssn.shift()).sum() == 400
