@@ -365,3 +365,11 @@ def test_toxicity_counts_repeated_words(spark, monkeypatch):
     assert scores[::4].min() > max(scores[k::4].max() for k in (1, 2, 3))
     monkeypatch.setattr(toxicity, "_SLICE_BYTES", 100)  # now each text is read in several slices
     assert np.allclose(model.scores(new), scores)
+
+
+def test_toxicity_model_holds_only_features_that_tell(spark):
+    # made-up insults in every fourth text
+    rows = spark.createDataFrame([(sentence(i, 20) + " grumblefink" * (i % 4 == 0), int(i % 4 == 0)) for i in range(200)],
+                                 "text string, label int")
+    model = toxicity.fit_toxicity(rows, features=100)
+    assert 0 < len(model.weights) <= 100
