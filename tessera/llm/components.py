@@ -23,21 +23,27 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     x, y = F.col(a), F.col(b)
     edges = links.where(x != y).select(F.greatest(x, y).alias("hi"), F.least(x, y).alias("lo")) \
         .distinct().checkpoint()
-    seen = None
-    while (now := _fingerprint(edges)) != seen:
-        seen = now
+    while not _are_stars(edges):
         edges = _contract(edges).checkpoint()
     return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
         edges.select("lo", "lo").distinct())
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first())
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """(u, v) and (v, u) for each edge."""
+    return edges.select(F.explode(F.array(
+        F.struct(F.col("hi").alias("u"), F.col("lo").alias("v")),
+        F.struct(F.col("lo").alias("u"), F.col("hi").alias("v")))).alias("e")).select("e.*")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node with a smaller neighbour has no other neighbour; ``edges`` are distinct."""
+    return _both_ways(edges).groupBy("u").agg(F.min("v").alias("least"), F.count("v").alias("links")) \
+        .where("least < u AND links > 1").count() == 0
 
 
 def _contract(edges: DataFrame) -> DataFrame:
-    both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
-        edges.select("lo", "hi"))
+    both = _both_ways(edges)
     lowest = both.groupBy("u").agg(F.min("v").alias("m")) \
         .select("u", F.least("u", "m").alias("m"))
     larger = both.join(lowest, "u").where("v > u").select(F.col("v").alias("hi"),

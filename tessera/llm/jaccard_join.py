@@ -169,13 +169,13 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """(set_id, shingles) of at least the texts with a ``wanted`` doc_id, read again;
     ``width`` bytes of each shingle.
 
-    A bitmap of fixed size lets most other texts pass unread. Sets are told apart by their
-    own shingles, so several texts may share a doc_id.
+    A bitmap of fixed size (2 MB, fetched by one job) lets most other texts pass unread. Sets
+    are told apart by their own shingles, so several texts may share a doc_id.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(_SIEVE_BITS))
     sieve = np.zeros(_SIEVE_BITS // 8, np.uint8)
     for r in wanted.groupBy(F.floor(place / 32768).alias("k")).agg(
-            F.bitmap_construct_agg(place % 32768).alias("bits")).toLocalIterator():
+            F.bitmap_construct_agg(place % 32768).alias("bits")).collect():
         sieve[r.k * 4096:(r.k + 1) * 4096] = np.frombuffer(r.bits, np.uint8)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

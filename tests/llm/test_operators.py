@@ -57,6 +57,36 @@ def test_components_reach_the_smallest_node(spark):
     assert found == {**{i: 0 for i in range(21)}, 40: 40, 41: 40}
 
 
+def jobs_of(spark, action) -> int:
+    """The jobs that ``action`` starts when its shuffles have 32 partitions each."""
+    held = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before, group = {k: spark.conf.get(k) for k in held}, f"jobs-{random.random()}"
+    for k, v in held.items():
+        spark.conf.set(k, v)
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        action()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_components_of_stars_need_no_further_round(spark):
+    stars = spark.createDataFrame([(i, i % 3) for i in range(3, 30)], "a long, b long")
+    joined = stars.union(spark.createDataFrame([(29, 0)], "a long, b long"))
+    found = {}
+    assert jobs_of(spark, lambda: found.update(connected_components(stars, "a", "b").collect())) < 10
+    assert found == {i: i % 3 for i in range(30)}
+    assert dict(connected_components(joined, "a", "b").collect()) == {i: 1 if i % 3 == 1 else 0 for i in range(30)}
+
+
+def test_sets_are_chosen_by_few_jobs(spark, docs):
+    wanted = docs.select("doc_id").where("doc_id < 12")
+    assert 0 < jobs_of(spark, lambda: jaccard_join._sets_of(docs, wanted, 8)) < 10
+
+
 def shingles(text: str | None) -> set:
     words = [w for w in (text or "").encode().lower().split()]
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} if len(words) > 4 else {tuple(words)} - {()}
