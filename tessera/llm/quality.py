@@ -130,7 +130,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
     Without good texts every text scores about a half.
     """
     rows = [(r.label, r.t) for r in training_rows(docs, labels, "quality", fold(F.col("doc_id"), 5) != 0, max_rows)
-            .select("label", _traits(F.col("text")).alias("t")).toLocalIterator()]
+            .select("label", _traits(F.col("text")).alias("t")).collect()]
     good = np.array([y == 1 for y, _ in rows], bool)
     if not good.any():
         return QualityModel(np.zeros((8, 1)), np.zeros((8, 2)), 0.0)

@@ -93,43 +93,51 @@ def fit_toxicity(rows: DataFrame, features: int = 10_000, tasks: int = 8) -> Tox
     Spark tasks count how many texts of each class have a feature (an n-gram that occurs
     once, or repeatedly). The ratio of the smoothed, normalised counts gives each feature
     its log-count ratio, and the ``features`` that separate the classes best are kept. A
-    logistic regression then learns weights for "has it times ratio". Without rows of both classes every text
-    scores the share of label 1 (0 without rows).
+    logistic regression then learns weights for "has it times ratio". Tasks do both, so only
+    the chosen features and their weights reach the driver. Without rows of both classes every
+    text scores the share of label 1 (0 without rows).
     """
-    rows = rows.repartition(tasks, F.xxhash64("text")).persist()
+    rows = rows.repartition(tasks).persist()  # dealt evenly, however many texts are alike
     size = len(REPEATS) << _BITS
+    texts = np.zeros(2)
+    for label, n in rows.groupBy("label").count().collect():
+        texts[label] = n
+    if not texts.all():
+        rows.unpersist()
+        share = texts[1] / max(texts.sum(), 1)
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log((share + 1e-6) / (1 - share + 1e-6))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, texts, every = np.zeros((2, size), np.float32), [0, 0], np.ones(size, bool)
+        seen, every = np.zeros((2, size), np.float32), np.ones(size, bool)
         for batch in batches:
             label = batch.column("label").to_numpy()
             for row, grams in gram_rows(batch.column("text"), every):
                 seen[label[row], grams] += 1
-            texts = [texts[0] + int((label == 0).sum()), texts[1] + int((label == 1).sum())]
         for k in (0, 1):
             for low in range(0, size, _RANGE):
                 at = np.flatnonzero(seen[k, low:low + _RANGE]) + low
                 yield pa.RecordBatch.from_pydict({
-                    "label": pa.array([k], pa.int32()), "texts": pa.array([0 if low else texts[k]], pa.int64()),
+                    "label": pa.array([k], pa.int32()),
                     "at": [at.astype(np.int32).tobytes()], "n": [seen[k, at].astype(np.int32).tobytes()]})
 
-    counts, texts = np.ones((2, size), np.float32), np.zeros(2)
-    for r in rows.mapInArrow(count, "label int, texts long, at binary, n binary").toLocalIterator():
-        counts[r.label, np.frombuffer(r.at, np.int32)] += np.frombuffer(r.n, np.int32)
-        texts[r.label] += r.texts
-    if not texts.all():
-        rows.unpersist()
-        share = texts[1] / max(texts.sum(), 1)
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log((share + 1e-6) / (1 - share + 1e-6))))
-    for low in range(0, size, _RANGE):  # in place, so that no more arrays of this size are held
-        clean, toxic = counts[:, low:low + _RANGE]
-        common = np.minimum(clean + toxic - 2, texts.min().astype(np.float32))
-        toxic[:] = np.log(toxic / np.float32(texts[1] + 2)) - np.log(clean / np.float32(texts[0] + 2))
-        clean[:] = -np.abs(toxic) * np.sqrt(common)
-    best = np.argpartition(counts[0], features)[:features].copy()
-    best = np.sort(best[counts[0, best] < 0])
-    ratio = counts[1, best]
-    del counts
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.ones((2, size), np.float32)
+        for batch in batches:
+            for label, at, n in zip(*batch.select(["label", "at", "n"]).columns, strict=True):
+                counts[label.as_py(), np.frombuffer(at.as_py(), np.int32)] += np.frombuffer(n.as_py(), np.int32)
+        for low in range(0, size, _RANGE):  # in place, so that no more arrays of this size are held
+            clean, toxic = counts[:, low:low + _RANGE]
+            common = np.minimum(clean + toxic - 2, texts.min().astype(np.float32))
+            toxic[:] = np.log(toxic / np.float32(texts[1] + 2)) - np.log(clean / np.float32(texts[0] + 2))
+            clean[:] = -np.abs(toxic) * np.sqrt(common)
+        best = np.argpartition(counts[0], features)[:features]
+        best = np.sort(best[counts[0, best] < 0])
+        yield pa.RecordBatch.from_pydict({"best": [best.tobytes()], "ratio": [counts[1, best].tobytes()]})
+
+    # counts are as many as there are features, whatever the number of texts: one task adds them up
+    chosen, = rows.mapInArrow(count, "label int, at binary, n binary").repartition(1) \
+        .mapInArrow(choose, "best binary, ratio binary").collect()
+    best, ratio = np.frombuffer(chosen.best, np.int64), np.frombuffer(chosen.ratio, np.float32)
     number = np.min_scalar_type(len(best))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,12 +149,16 @@ def fit_toxicity(rows: DataFrame, features: int = 10_000, tasks: int = 8) -> Tox
                 found[row] = np.searchsorted(best, grams).astype(number).tobytes()
             yield pa.RecordBatch.from_pydict({"label": batch.column("label"), "grams": pa.array(found, pa.binary())})
 
-    labels, grams = [], []
-    for r in rows.mapInArrow(select, "label int, grams binary").toLocalIterator():
-        labels.append(r.label)
-        grams.append(np.frombuffer(r.grams, number))
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # sorted, so that sums don't depend on the order in which texts arrive
+        found = sorted((g, y) for b in batches for g, y in zip(b["grams"].to_pylist(), b["label"].to_pylist(), strict=True))
+        weights, bias = _logistic([np.frombuffer(g, number) for g, _ in found], np.array([y for _, y in found], float), ratio)
+        yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "bias": [bias]})
+
+    learned, = rows.mapInArrow(select, "label int, grams binary").repartition(1) \
+        .mapInArrow(learn, "weights binary, bias double").collect()
     rows.unpersist()
-    return ToxicityModel(best, *_logistic(grams, np.array(labels, float), ratio))
+    return ToxicityModel(best, np.frombuffer(learned.weights), learned.bias)
 
 
 class _Sums:

@@ -381,6 +381,13 @@ def test_classifiers_tell_held_out_texts_apart(spark, module, column, folds, hel
     assert 0 <= docs.select(score(F.col("text"), none)).first()[0] <= 1
 
 
+@pytest.mark.parametrize(("module", "column"), [(toxicity, "toxic"), (quality, "quality")])
+def test_classifiers_are_fitted_by_few_jobs(spark, module, column):
+    docs = spark.createDataFrame([(i, sentence(i, 20)) for i in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], f"doc_id long, {column} int")
+    assert 0 < jobs_of(spark, lambda: module.fit_on_labels(docs, labels)) < 15
+
+
 def test_toxicity_counts_repeated_words(spark, monkeypatch):
     def text(i: int) -> str:  # a made-up insult, once in harmless texts and three times in toxic ones
         words = sentence(i, 60).split()
