spatial_density: count each location's units by site before they meet polygons

Symptom: spatial_density spent 2,496 s of JVM CPU and 95 s of GC for each GB of input, far more than its result needs.
Evidence: Every unit was joined with every polygon around it, and twice over: once to count units, once to count sites. Each join made 7.3 million rows for 19,200 results.
Fix: Units of one site at one location are counted first, one join serves both figures, and the entropy comes from sums, without a window over all counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 866 -> 409 s, shuffle 0.46 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 40 -> 13 s, peak JVM execution memory of a task 336 -> 710 MB; at 6 GB of input CPU 26305 -> 1823 s, shuffle 6.82 -> 6.75 GB, spill 4.80 -> 4.84 GB, read 1.52 -> 1.48 GB, longest task 1975 -> 95 s, peak JVM execution memory of a task 1367 -> 1351 MB; with hot keys, at 1 GB of input CPU 975 -> 404 s, shuffle 0.46 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 41 -> 10 s, peak JVM execution memory of a task 336 -> 710 MB.

@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import catalog
@@ -192,23 +192,26 @@ def zonal_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spatial_density(spark: SparkSession, root: str) -> DataFrame:
-    """Per polygon: units inside, units per hectare and the entropy of their sites."""
+    """Per polygon: units inside, units per hectare and the entropy of their sites.
+
+    Units of one site at one location are counted before they meet the polygons, so a crowded
+    location costs no more than its number of sites. With k units of each site and n in all, the
+    entropy is ln n - sum(k ln k) / n, so the counts are read once and no shares are kept.
+    """
     points = unit_points(spark, root, extra=("site",))
     polys = _polygons(spark, root)
-    pairs = points.join(location_polygon_pairs(points, polys), ["x", "y"])
-    per_site = pairs.where(F.col("site").isNotNull()).groupBy("poly_id", "site") \
-        .agg(F.count(F.lit(1)).alias("k"))
-    w = Window.partitionBy("poly_id")
-    entropy = per_site.withColumn("p", F.col("k") / F.sum("k").over(w)) \
-        .groupBy("poly_id").agg((F.lit(0.0) - F.sum(F.col("p") * F.log(F.col("p"))))
-                                .alias("site_entropy"))
-    units = pairs.groupBy("poly_id").agg(F.count(F.lit(1)).alias("units"))
-    base = polys.select("poly_id", G.area("ring").alias("area"))
-    out = base.join(units, "poly_id", "left").join(entropy, "poly_id", "left")
+    counts = points.groupBy("x", "y", "site").agg(F.count(F.lit(1)).alias("k"))
+    per_site = counts.join(location_polygon_pairs(points, polys), ["x", "y"]) \
+        .groupBy("poly_id", "site").agg(F.sum("k").alias("k"))
+    k = F.when(F.col("site").isNotNull(), F.col("k"))
+    inside = per_site.groupBy("poly_id").agg(F.sum("k").alias("units"), F.sum(k).alias("sited"), F.max(k).alias("largest"),
+                                             F.sum(k * F.log(k)).alias("k_log_k"))
+    entropy = F.when(F.col("largest") == F.col("sited"), F.lit(0.0)) \
+        .otherwise(F.log("sited") - F.col("k_log_k") / F.col("sited"))
     n = F.coalesce(F.col("units"), F.lit(0)).cast("bigint")
-    return out.select("poly_id", n.alias("units"),
-                      F.when(F.col("area") > 0, n / (F.col("area") / 10000.0)).alias("density"),
-                      (F.col("site_entropy") + F.lit(0.0)).alias("site_entropy"))
+    return polys.select("poly_id", G.area("ring").alias("area")).join(inside, "poly_id", "left") \
+        .select("poly_id", n.alias("units"), F.when(F.col("area") > 0, n / (F.col("area") / 10000.0)).alias("density"),
+                entropy.alias("site_entropy"))
 
 
 def kernel_density(spark: SparkSession, root: str, bandwidth: float = 100.0,

@@ -266,3 +266,26 @@ def test_pairs_of_a_unit_stand_together(spark, tmp_path):
     ssn = S.spatial_join(spark, str(tmp_path)).toPandas().ssn
     assert len(ssn) == 400 * 50
     assert (ssn != ssn.shift()).sum() == 400
+
+
+def test_density_counts_units_once_for_each_site(spark, tmp_path):
+    units = [(1, "a", 5, 5), (2, "a", 5, 5), (3, None, 5, 5), (4, "b", 6, 5), (5, "b", 25, 5), (6, None, 45, 5), (7, "a", None, 5), (8, "a", -999, 5)]
+    spark.createDataFrame(units, "ssn bigint, site string, easting int, northing int").write.parquet(f"{tmp_path}/survey_units.parquet")
+
+    def square(x: float) -> list[tuple]:
+        return [(x, 0.0), (x + 10, 0.0), (x + 10, 10.0), (x, 10.0)]
+
+    # 4 comes twice, and 5 has no area
+    rings = [(1, square(0.0)), (2, square(20.0)), (3, square(40.0)), (4, square(0.0)), (4, square(20.0)), (5, [(0.0, 0.0)]), (6, square(60.0)), (None, square(0.0))]
+    spark.createDataFrame(rings, "poly_id bigint, ring array<struct<x: double, y: double>>") \
+        .selectExpr("poly_id", "'wall' AS poly_class", "ring").write.parquet(f"{tmp_path}/arch_polygons.parquet")
+    found = S.spatial_density(spark, str(tmp_path))
+
+    def entropy(*counts: int) -> object:
+        return pytest.approx(-sum(k / sum(counts) * math.log(k / sum(counts)) for k in counts))
+
+    twice = (4, 5, 500.0, entropy(2, 2))
+    want = [(1, 4, 400.0, entropy(2, 1)), (2, 1, 100.0, 0.0), (3, 1, 100.0, None), twice, twice, (5, 0, None, None), (6, 0, 0.0, None), (None, 0, 0.0, None)]
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[0] or 99) == want
+    # areas, units with their sites, and each table once more to find the pairs
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 4
