@@ -7,6 +7,8 @@ the other side uses. One box of continental size adds one cell, not millions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,20 +27,27 @@ def _with_level(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn("__own", F.greatest(F.lit(FINEST), F.ceil(F.log2(F.when(side > 0, side)))).cast("int"))
 
 
-def _in_cells(df: DataFrame, column: str, levels: Column) -> DataFrame:
+def _in_cells(df: DataFrame, column: str, levels: Column, cut: Callable[[Column], dict[str, Column]] | None = None) -> DataFrame:
     """A row for each cell that the box touches at each of the levels."""
+    size = F.pow(F.lit(2.0), F.col("__level"))
+
     def cells(low: str, high: str) -> Column:
-        size = F.pow(F.lit(2.0), F.col("__level"))
         return F.explode(F.sequence(F.floor(F.col(column)[low] / size), F.floor(F.col(column)[high] / size)))
 
-    return df.withColumn("__level", F.explode(levels)).withColumn("__cx", cells("min_x", "max_x")) \
+    placed = df.withColumn("__level", F.explode(levels)).withColumn("__cx", cells("min_x", "max_x")) \
         .withColumn("__cy", cells("min_y", "max_y")).drop("__own")
+    x, y = F.col("__cx"), F.col("__cy")
+    return placed.withColumns(cut(box(x * size, y * size, (x + 1) * size, (y + 1) * size))) if cut else placed
 
 
-def overlapping_boxes(left: DataFrame, right: DataFrame, left_box: str, right_box: str) -> DataFrame:
+def overlapping_boxes(left: DataFrame, right: DataFrame, left_box: str, right_box: str,
+                      cut: Callable[[Column], dict[str, Column]] | None = None) -> DataFrame:
     """Every pair of a left and a right row whose boxes overlap or touch, once.
 
     Column names of the two sides must differ. Rows without a finite box have no pairs.
+
+    Where the left boxes are points, ``cut`` may shorten columns of the right side: it is given a
+    cell's box, and returns what those columns have to hold for the points in that cell.
     """
     finite = " AND ".join("abs({0}." + c + ") < double('infinity')" for c in ("min_x", "min_y", "max_x", "max_y"))
     left = _with_level(left.where(finite.format(left_box)), left_box)
@@ -52,8 +61,8 @@ def overlapping_boxes(left: DataFrame, right: DataFrame, left_box: str, right_bo
         return F.filter(sizes, lambda s: s >= F.col("__own") if own_too else s > F.col("__own"))
 
     own = F.array("__own")
-    small_left = _in_cells(left, left_box, coarser(used[1], True)), _in_cells(right, right_box, own)
-    small_right = _in_cells(left, left_box, own), _in_cells(right, right_box, coarser(used[0], False))
+    small_left = _in_cells(left, left_box, coarser(used[1], True)), _in_cells(right, right_box, own, cut)
+    small_right = _in_cells(left, left_box, own), _in_cells(right, right_box, coarser(used[0], False), cut)
     a, b = F.col(left_box), F.col(right_box)
     size = F.pow(F.lit(2.0), F.col("__level"))
     once = (F.floor(F.greatest(a["min_x"], b["min_x"]) / size) == F.col("__cx")) & \

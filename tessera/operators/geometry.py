@@ -77,8 +77,11 @@ def shape_ratio(area_col, perimeter_col) -> Column:
     return F.when(p != 0, F.lit(4 * math.pi) * _c(area_col) / (p * p))
 
 
-def contains_point(ring, px, py) -> Column:
-    """Even-odd rule: does the closed ring contain the point?"""
+def contains_point(edges, px, py) -> Column:
+    """Even-odd rule: does the closed ring with these edges contain the point?
+
+    Edges wholly above, below or left of the point don't matter and may be left out.
+    """
     x, y = _c(px), _c(py)
 
     def crosses(e):
@@ -86,7 +89,7 @@ def contains_point(ring, px, py) -> Column:
         x_at = (e["bx"] - e["ax"]) * (y - e["ay"]) / (e["by"] - e["ay"]) + e["ax"]
         return F.when(straddles & (x < x_at), F.lit(1)).otherwise(F.lit(0))
 
-    hits = F.aggregate(ring_edges(ring), F.lit(0), lambda acc, e: acc + crosses(e))
+    hits = F.aggregate(_c(edges), F.lit(0), lambda acc, e: acc + crosses(e))
     return (hits % 2) == 1
 
 

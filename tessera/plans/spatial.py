@@ -55,10 +55,23 @@ def _with_box(polys: DataFrame) -> DataFrame:
 
 
 def location_polygon_pairs(points: DataFrame, polys: DataFrame) -> DataFrame:
-    """(x, y, poly_id, poly_class) for every distinct point location inside a polygon."""
+    """(x, y, poly_id, poly_class) for every distinct point location inside a polygon.
+
+    A polygon's edges are built once, and each cell gets only those that decide about its points.
+    """
+    def deciding(cell: Column) -> dict[str, Column]:
+        def met(e: Column, c: Column) -> Column:  # by a ray to the right, with a metre to spare for rounding
+            return ((e["ay"] < c["max_y"]) | (e["by"] < c["max_y"])) & ((e["ay"] > c["min_y"]) | (e["by"] > c["min_y"])) & \
+                ((e["ax"] > c["min_x"] - 1) | (e["bx"] > c["min_x"] - 1))
+
+        # the only item of an array, so that the cell's box is worked out once
+        return {"edges": F.transform(F.array(cell), lambda c: F.filter("edges", lambda e: met(e, c)))[0]}
+
     locs = points.select("x", "y").distinct().withColumn("at", box("x", "y", "x", "y"))
-    return overlapping_boxes(locs, _with_box(polys.select("poly_id", "poly_class", "ring")), "at", "poly_box") \
-        .where(G.contains_point("ring", F.col("x"), F.col("y"))) \
+    edges = F.transform(G.ring_edges("ring"), lambda e: e.dropFields("i"))
+    outlines = _with_box(polys.select("poly_id", "poly_class", "ring")).withColumn("edges", edges).drop("ring")
+    return overlapping_boxes(locs, outlines, "at", "poly_box", deciding) \
+        .where(G.contains_point("edges", F.col("x"), F.col("y"))) \
         .select("x", "y", "poly_id", "poly_class")
 
 

@@ -289,3 +289,31 @@ def test_density_counts_units_once_for_each_site(spark, tmp_path):
     assert sorted(map(tuple, found.collect()), key=lambda r: r[0] or 99) == want
     # areas, units with their sites, and each table once more to find the pairs
     assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 4
+
+
+def test_points_in_odd_rings_on_several_cells(spark):
+    rings = [
+        [(-200.0, -70.0), (190.0, -64.0), (200.0, 130.0), (32.0, 64.0), (-128.0, 190.0), (-200.0, -70.0)],  # closed by its last vertex
+        [(0.0, 0.0), (96.0, 96.0), (0.0, 96.0), (96.0, 0.0)],  # crosses itself
+        [(-64.0, -64.0), None, (64.0, 64.0), (-64.0, 64.0), (None, 10.0), (-90.0, None), (-64.0, 0.0)],
+        [(0.0, 0.0), (64.0, 64.0)], [(32.0, 32.0)], [], None, [None],
+        [(-1e9, 10.0), (40.0, -20.0), (1e9, 100.0), (0.0, 70.0)], [(math.nan, 0.0), (64.0, 0.0), (64.0, 64.0)],
+    ]
+    polys = spark.createDataFrame([(i, "wall", r) for i, r in enumerate([*rings, rings[0]])],
+                                  "poly_id long, poly_class string, ring array<struct<x: double, y: double>>")
+    points = [(float(x), float(y)) for x in range(-224, 225, 16) for y in range(-224, 225, 16)]
+    found = S.location_polygon_pairs(spark.createDataFrame([*points, *points[:9]], "x double, y double"), polys)
+
+    def meets(a: tuple | None, b: tuple | None, x: float, y: float) -> bool:
+        return None not in (a, b) and None not in (*a, *b) and (a[1] > y) != (b[1] > y) and x < (b[0] - a[0]) * (y - a[1]) / (b[1] - a[1]) + a[0]
+
+    def reaches(ring: list, axis: int, v: float) -> bool:  # a missing vertex leaves a gap, through which the inside must not leak
+        known = [p[axis] for p in ring if p and p[axis] is not None]
+        return bool(known) and min(known) <= v <= max(known)
+
+    want = [(x, y, i) for i, r in enumerate([*rings[:9], None, rings[0]]) if r for x, y in points
+            if reaches(r, 0, x) and reaches(r, 1, y) and sum(meets(a, b, x, y) for a, b in zip(r, r[1:] + r[:1])) % 2]
+    assert sorted((r.x, r.y, r.poly_id) for r in found.collect()) == sorted(want)
+    # edges are built before pairs are made, not for each pair
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert joins and not any("arrays_zip" in line for line in joins)
