polygon_adjacency: send edges out once, and none to look for short edges that don't exist

Symptom: For 7 MB of polygons, polygon_adjacency wrote 171 MB of shuffle data and read 127 MB.
Evidence: All edges were written twice, once for each side of a join with themselves. They were written a third time to meet edges under 1 cm, also where the map has none; those 44 MB were never read.
Fix: Edges of one size class now meet through one shared exchange, and only longer classes have a join of their own. When one side of a search by boxes has no rows, the other is no longer sent out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 422 -> 393 s, shuffle 1.86 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 1233 -> 1234 s, shuffle 11.15 -> 7.66 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 218 -> 202 MB; with hot keys, at 1 GB of input CPU 308 -> 347 s, shuffle 1.86 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 269 -> 235 MB.

@@ -55,6 +55,7 @@ def overlapping_boxes(left: DataFrame, right: DataFrame, left_box: str, right_bo
     # at most one level for each power of two that a number can hold
     tagged = left.select("__own", F.lit(0).alias("side")).union(right.select("__own", F.lit(1))).distinct().collect()
     used = [sorted(r["__own"] for r in tagged if r["side"] == side) for side in (0, 1)]
+    right = right.where(F.lit(bool(used[0])))  # without this, a side that meets nothing would still be sent out
 
     def coarser(levels: list[int], own_too: bool) -> Column:
         sizes = F.array(*map(F.lit, levels)).cast("array<int>")

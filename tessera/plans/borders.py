@@ -91,14 +91,15 @@ def _near_edges(edges: DataFrame) -> DataFrame:
     size = F.log2(F.greatest(*(F.abs(F.col("edge")[f"b{c}"] - F.col("edge")[f"a{c}"]) + 2 * APART for c in "xy")))
     telling = edges.where(_length(F.col("edge")) >= TELLING).withColumn("own", F.greatest(F.lit(FINEST), F.ceil(size)).cast("int"))
     # at most one level for each power of two that a number can hold
-    used = F.array(*(F.lit(r["own"]) for r in telling.select("own").distinct().collect())).cast("array<int>")
-    ends = _by_end(telling)
-    one = _by_line(telling, F.array("own")).unionByName(ends)
-    two = _by_line(telling, F.filter(used, lambda level: level >= F.col("own"))).unionByName(ends)
-    pairs = _side(one, "one").join(_side(two, "two"), "key").drop("key")
+    levels = sorted(r["own"] for r in telling.select("own").distinct().collect())
+    keyed = _by_line(telling, F.array("own")).unionByName(_by_end(telling))  # meets itself, so it is sent out once
+    alike = _side(keyed, "one").join(_side(keyed, "two"), "key").where("one_number < two_number")
+    coarser = F.filter(F.array(*map(F.lit, levels)).cast("array<int>"), lambda level: level > F.col("own"))
+    longer = _by_line(telling.where(F.col("own") > min(levels, default=FINEST)), F.array("own"))
+    unlike = _side(longer, "one").join(_side(_by_line(telling, coarser), "two"), "key")
     boxed = edges.withColumn("box", _box(F.col("edge")))
     short = overlapping_boxes(_side(boxed.where(_length(F.col("edge")) < TELLING), "one"), _side(boxed, "two"), "one_box", "two_box")
-    return pairs.unionByName(short.drop("one_box", "two_box"))
+    return alike.unionByName(unlike).drop("key").unionByName(short.drop("one_box", "two_box"))
 
 
 def _shared_length(line: Column, other: Column) -> Column:

@@ -125,3 +125,22 @@ def test_borders_match_brute_force(spark, root):
                     want[i, j] = (pytest.approx(border, abs=1e-4), pytest.approx(overlap, abs=1e-4))
     assert {(r.poly_id, r.neighbour_id): (r.border_length, r.overlap_length)
             for r in borders.polygon_adjacency(spark, root).collect()} == want
+
+
+def test_edges_are_sent_out_once(spark):
+    """Edges of one size meet each other in one exchange, and none is sent to look for short edges where there are none."""
+    rings = [(i, [(40.0 * i, 0.0), (40.0 * i + 40, 0.0), (40.0 * i + 40, 30.0), (40.0 * i, 30.0)]) for i in range(50)]
+    found = borders.shared_borders(spark.createDataFrame(rings, POLYGON))
+    plan = found._jdf.queryExecution()
+    assert {(r.poly_id, r.neighbour_id, r.border_length, r.overlap_length) for r in found.collect()} == {(i, i + 1, 30.0, 0.0) for i in range(49)}
+    assert plan.executedPlan().toString().count("ReusedExchange") == 1
+    assert "box" not in plan.optimizedPlan().toString()
+
+
+def test_long_and_short_edges_meet(spark):
+    """Edges from metres to kilometres along one line, some of them twice under one id."""
+    rings = {1: [(0, 0), (3000, 0), (3000, 9), (0, 9)], 2: [(100, 0), (100, -5), (700, -5), (700, 0)], 3: [(300, 9), (310, 9), (310, 20), (300, 20)]}
+    assert shared(spark, rings) == {(1, 2): (pytest.approx(600), 0), (1, 3): (pytest.approx(10), 0)}
+    rows = [(i, [(float(x), float(y)) for x, y in r]) for i, r in rings.items()]
+    found = borders.shared_borders(spark.createDataFrame([*rows, rows[1], (None, rows[2][1]), (4, None), (5, [])], POLYGON)).collect()
+    assert {(r.poly_id, r.neighbour_id): r.border_length for r in found} == {(1, 2): pytest.approx(1200), (1, 3): pytest.approx(10)}
